@@ -23,6 +23,11 @@ def stable_id(*parts) -> Column:
                                     for p in parts]))
 
 
+def assign_ids(df: DataFrame, columns, name: str = "id") -> DataFrame:
+    """Give each row an id derived from its unique key ``columns``, so retries repeat it."""
+    return df.withColumn(name, stable_id(*columns))
+
+
 def consecutive_ids(df: DataFrame, order_cols, start: Column | int, name: str = "id",
                     partitions: int | None = None) -> DataFrame:
     """Number rows ``start, start + 1, ...`` in the order of ``order_cols``.

@@ -327,6 +327,23 @@ def fulfil_restocks(requests: DataFrame, counts: DataFrame, due_before) -> DataF
                     .cast("int").alias("qty_on_order")))
 
 
+def order_entries(requests: DataFrame, as_of) -> DataFrame:
+    """One ``Order`` ledger entry per new replenishment request."""
+    return requests.select(
+        stable_id(F.lit("order"), "store_id", "item_id", F.lit(str(as_of))).alias("trx_id"),
+        F.lit(ORDER).alias("trx_type"), F.to_date(F.lit(as_of)).alias("inv_date"), *KEY,
+        F.col("request_qty").alias("unit_qty"), F.lit(as_of).cast("timestamp_ntz").alias("trx_timestamp"),
+        F.lit(False).alias("is_deleted"))
+
+
+def restock_entries(delivered: DataFrame, as_of) -> DataFrame:
+    """One ``Restock`` ledger entry per delivered request, keyed by the request."""
+    return delivered.select(
+        stable_id(F.lit("restock"), "request_id").alias("trx_id"), F.lit(RESTOCK).alias("trx_type"),
+        F.to_date(F.lit(as_of)).alias("inv_date"), *KEY, F.col("request_qty").alias("unit_qty"),
+        F.lit(as_of).cast("timestamp_ntz").alias("trx_timestamp"), F.lit(False).alias("is_deleted"))
+
+
 def delivered_requests(requests: DataFrame, due_before) -> DataFrame:
     """The distinct requests a :func:`fulfil_restocks` run delivers (to retire them)."""
     return (requests.dropDuplicates(["request_id"])

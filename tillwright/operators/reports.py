@@ -87,6 +87,22 @@ def region_category_sales(monthly: DataFrame) -> DataFrame:
             .orderBy(F.desc_nulls_last("net_sales"), F.asc("region"), F.asc("category_name")))
 
 
+def sales_pivot(monthly: DataFrame, regions=None) -> DataFrame:
+    """One row per category and one catalog-price sales column per region.
+
+    Naming ``regions`` fixes the output columns and spares Spark the pass
+    that finds the distinct values.
+    """
+    grouped = monthly.groupBy("category_name")
+    pivoted = grouped.pivot("region", list(regions)) if regions is not None else grouped.pivot("region")
+    return pivoted.agg(total("net_sales"))
+
+
+def project_columns(df: DataFrame, mapping) -> DataFrame:
+    """Select and rename columns, e.g. ``{"timezone": "region"}``; order follows ``mapping``."""
+    return df.select(*[F.col(src).alias(dst) for src, dst in dict(mapping).items()])
+
+
 def top_month_categories(monthly: DataFrame, k: int = 10, per_month: bool = False) -> DataFrame:
     """Category sales by month, earliest month first and largest sales within it.
 
@@ -370,3 +386,13 @@ SELECT period_start, row_status, category_code, category_name, CAST(u AS BIGINT)
        CAST(s AS DECIMAL(20,2)) FROM d
 WHERE row_status = 'D' OR period_start = date_trunc('day', TIMESTAMP '{{as_of}}')::TIMESTAMP
 """
+
+SALES_PIVOT_SQL = f"""
+WITH {CURRENT_VALID_SCANS_CTE}
+SELECT category_name,
+""" + ",\n".join(
+    f"       CAST(sum(CAST(unit_qty * item_price AS DECIMAL(10,2))) FILTER (WHERE region = '{r}') AS DECIMAL(20,2)) AS \"{r}\""
+    for r in ["EST (GMT-05)", "CST (GMT-06)", "MST (GMT-07)", "PST (GMT-08)", "AKST (GMT-09)", "HST (GMT-10)"]
+) + """
+FROM lines GROUP BY category_name
+"""
