@@ -110,10 +110,28 @@ def replay_batches(batches: Iterator[pd.DataFrame], state: dict | None = None) -
     stock = on_order = seq = 0
     for pdf in batches:
         out = {c: [] for c in REPLAY_SCHEMA.names}
+        o_store, o_item, o_seq, o_step = out["store_id"], out["item_id"], out["seq"], out["step"]
+        o_scan, o_type, o_qty = out["scan_id"], out["trx_type"], out["unit_qty"]
+        o_stock, o_order, o_arr, o_per = out["qty_in_stock"], out["qty_on_order"], out["arrival_ts"], out["period"]
+        row = {}
+
+        def emit(kind, q, s, o):
+            o_store.append(row["store"])
+            o_item.append(row["item"])
+            o_seq.append(row["seq"])
+            o_step.append(STEP_OF[kind])
+            o_scan.append(row["scan"])
+            o_type.append(kind)
+            o_qty.append(q)
+            o_stock.append(s)
+            o_order.append(o)
+            o_arr.append(row["arrival"])
+            o_per.append(row["period"])
+
         cols = [pdf[c].tolist() for c in ("store_id", "item_id", "scan_id", "unit_qty", "repl_qty",
                                           "restock", "open_stock", "open_on_order", "arrival_ts",
                                           "period")]
-        for store, item, scan, qty, repl, restock, o_stock, o_order, arrival, period in zip(*cols):
+        for store, item, scan, qty, repl, restock, open_stock, open_order, arrival, period in zip(*cols):
             key = (store, item)
             if key != current:
                 if current is not None:
@@ -121,27 +139,15 @@ def replay_batches(batches: Iterator[pd.DataFrame], state: dict | None = None) -
                 current = key
                 if key in state:
                     stock, on_order, seq = state[key]
-                elif _int_or_none(o_order) is not None:
-                    stock, on_order, seq = _int_or_none(o_stock), int(o_order), 0
+                elif _int_or_none(open_order) is not None:
+                    stock, on_order, seq = _int_or_none(open_stock), int(open_order), 0
                 else:
                     stock, on_order, seq = lot_opening(_int_or_none(repl)), 0, 0
             seq += 1
-
-            def emit(kind, q, s, o, _seq=seq, _scan=scan, _arr=arrival, _per=period):
-                out["store_id"].append(store)
-                out["item_id"].append(item)
-                out["seq"].append(_seq)
-                out["step"].append(STEP_OF[kind])
-                out["scan_id"].append(_scan)
-                out["trx_type"].append(kind)
-                out["unit_qty"].append(q)
-                out["qty_in_stock"].append(s)
-                out["qty_on_order"].append(o)
-                out["arrival_ts"].append(_arr)
-                out["period"].append(_per)
-
+            row["store"], row["item"], row["seq"], row["scan"] = store, item, seq, scan
+            row["arrival"], row["period"] = arrival, period
             stock, on_order = apply_rules(stock, on_order, _int_or_none(repl), int(qty), restock, emit)
-        if out["store_id"]:
+        if o_store:
             yield pd.DataFrame(out).astype({"seq": "int64", "step": "int32", "unit_qty": "Int32",
                                             "qty_in_stock": "Int32", "qty_on_order": "Int32"})
     if current is not None:
