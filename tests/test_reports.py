@@ -15,13 +15,13 @@ ROOTS = ["sf0.01", "odd"]
 
 @pytest.mark.parametrize("sf", ROOTS)
 @pytest.mark.parametrize("job,sql,ordered", [
-    (P.bronze_top10_categories, R.TOP_CATEGORIES_SQL, True),
+    (P.bronze_top_categories, R.TOP_CATEGORIES_SQL, True),
     (P.bronze_current_scans, C.CURRENT_SCANS_SQL, False),
     (P.items_categories, S.ITEMS_CATEGORIES_SQL, False),
     (P.monthly_sales, S.SALES_BY_MONTH_SQL, False),
     (P.monthly_item_sales, R.MONTHLY_ITEM_SALES_SQL, False),
     (P.silver_region_category_sales, R.REGION_CATEGORY_SALES_SQL, False),
-    (P.silver_top10_month_categories, R.TOP_MONTH_CATEGORIES_SQL, True),
+    (P.silver_top_month_categories, R.TOP_MONTH_CATEGORIES_SQL, True),
     (P.region_category_revenue, R.REGION_CATEGORY_REVENUE_SQL, False),
     (P.scaled_sales_features, R.SCALED_SALES_FEATURES_SQL, False),
     (P.last_scan_per_store, R.LAST_SCAN_PER_STORE_SQL, False),

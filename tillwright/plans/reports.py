@@ -21,7 +21,7 @@ HOLIDAY_START = "2026-12-01 00:00:00"
 HOLIDAY_END = "2026-12-31 00:00:00"
 
 
-def bronze_top10_categories(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+def bronze_top_categories(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """The ten categories with the highest scanned-price sales over current bronze scans."""
     t = sales_inputs(spark, root)
     return reports.top_categories(t.scans, t.stores, t.catalog, k)
@@ -64,7 +64,7 @@ def region_category_pivot(spark: SparkSession, root: str, regions=None) -> DataF
     return reports.sales_pivot(monthly_sales(spark, root), regions or PIVOT_REGIONS)
 
 
-def silver_top10_month_categories(spark: SparkSession, root: str, per_month: bool = False) -> DataFrame:
+def silver_top_month_categories(spark: SparkSession, root: str, per_month: bool = False) -> DataFrame:
     """First ten rows of category sales by month."""
     return reports.top_month_categories(monthly_sales(spark, root), 10, per_month)
 
