@@ -116,3 +116,18 @@ def test_tombstone_counts(spark):
         marks = inv.tombstone_transfers(trx(n), "2026-11-01 00:00:00").orderBy("trx_id").collect()
         assert [m.trx_id for m in marks] == [f"t{i:02d}" for i in range(k)]
         assert all(m.is_deleted for m in marks)
+
+
+def test_hot_key_replay_equals_whole_key_replay(spark):
+    # One store-item key holds most rows; it is cut across many segments.
+    hot = [(1, "00000000010", seq, (seq * 5) % 7, ("none", "lot", "all", "none")[seq % 4])
+           for seq in range(1, 1201)]
+    cold = [(store, "00000000011", seq, seq % 3, ("lot", "none")[seq % 2])
+            for store in range(2, 12) for seq in range(1, 30)]
+    rows = inv.with_opening(inv.inventory_scans(_scans(spark, hot + cold), _items(spark)), _no_counts(spark))
+    whole = inv.replay_by_key(rows, partitions=4)
+    split = inv.replay(rows, partitions=16)
+    cols = ["store_id", "item_id", "seq", "step", "trx_type", "unit_qty", "qty_in_stock", "qty_on_order"]
+    assert sorted(whole.select(*cols).collect()) == sorted(split.select(*cols).collect())
+    parts = split.where("store_id = 1").select("seq").count()
+    assert parts >= 1200

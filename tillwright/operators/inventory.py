@@ -190,11 +190,19 @@ def with_opening(scan_rows: DataFrame, counts: DataFrame) -> DataFrame:
 
 
 def replay(rows: DataFrame, period=None, partitions: int | None = None) -> DataFrame:
-    """Run the fold over prepared rows (see :func:`replay_batches`).
+    """Run the rules over prepared rows (see :func:`replay_batches`) for every key.
 
     ``period`` optionally names a column (e.g. the local sales date) that is
-    ordered before arrival inside a key and carried to the output.
+    ordered before arrival inside a key and carried to the output.  The
+    replay is exact and stays parallel inside hot keys (see
+    ``operators.segmented``).
     """
+    from tillwright.operators.segmented import replay_segmented
+    return replay_segmented(rows, period, partitions)
+
+
+def replay_by_key(rows: DataFrame, period=None, partitions: int | None = None) -> DataFrame:
+    """The same replay with every key folded whole in one task (hash-partitioned by key)."""
     n = partitions or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     per = F.col(period) if period else F.lit(None).cast("date")
     prepared = rows.select(*KEY, "scan_id", "unit_qty", "repl_qty", "restock", "open_stock",
