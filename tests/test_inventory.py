@@ -9,6 +9,7 @@ from tests.conftest import data_root
 from tests.oracle import assert_same_rows, fill
 from tillwright import schemas
 from tillwright.operators import inventory as inv
+from tillwright.operators.segmented import replay_segmented
 from tillwright.plans import inventory as P
 
 T0 = dt.datetime(2026, 11, 1, 12, 0, 0)
@@ -126,8 +127,17 @@ def test_hot_key_replay_equals_whole_key_replay(spark):
             for store in range(2, 12) for seq in range(1, 30)]
     rows = inv.with_opening(inv.inventory_scans(_scans(spark, hot + cold), _items(spark)), _no_counts(spark))
     whole = inv.replay_by_key(rows, partitions=4)
-    split = inv.replay(rows, partitions=16)
+    split = replay_segmented(rows, segments=16)
     cols = ["store_id", "item_id", "seq", "step", "trx_type", "unit_qty", "qty_in_stock", "qty_on_order"]
     assert sorted(whole.select(*cols).collect()) == sorted(split.select(*cols).collect())
     parts = split.where("store_id = 1").select("seq").count()
     assert parts >= 1200
+
+
+def test_replay_picks_segments_for_hot_keys(spark, monkeypatch):
+    hot = [(1, "00000000010", seq, seq % 4, ("none", "all")[seq % 2]) for seq in range(1, 300)]
+    rows = inv.with_opening(inv.inventory_scans(_scans(spark, hot), _items(spark)), _no_counts(spark))
+    monkeypatch.setattr(inv, "HOT_KEY_MIN_ROWS", 10)
+    cols = ["store_id", "item_id", "seq", "step", "trx_type", "unit_qty", "qty_in_stock", "qty_on_order"]
+    auto = inv.replay(rows, partitions=8).select(*cols).collect()
+    assert sorted(auto) == sorted(inv.replay_by_key(rows).select(*cols).collect())

@@ -54,6 +54,9 @@ REPLAY_SCHEMA = T.StructType([
     T.StructField("period", T.DateType()),
 ])
 
+# A key is hot when it holds more rows than this and more than one task's share.
+HOT_KEY_MIN_ROWS = 100_000
+
 LEDGER_COLUMNS = ["store_id", "item_id", "seq", "step", "scan_id", "trx_type", "unit_qty",
                   "qty_in_stock", "qty_on_order", "trx_id"]
 
@@ -193,11 +196,18 @@ def replay(rows: DataFrame, period=None, partitions: int | None = None) -> DataF
     """Run the rules over prepared rows (see :func:`replay_batches`) for every key.
 
     ``period`` optionally names a column (e.g. the local sales date) that is
-    ordered before arrival inside a key and carried to the output.  The
-    replay is exact and stays parallel inside hot keys (see
-    ``operators.segmented``).
+    ordered before arrival inside a key and carried to the output.  When no
+    key holds more than one task's share of the rows, keys are hash-partitioned
+    and folded whole in one pass; otherwise the replay is cut into ordered
+    segments that stay parallel inside hot keys (see ``operators.segmented``).
+    Both give the same rows.
     """
     from tillwright.operators.segmented import replay_segmented
+    n = partitions or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sizes = rows.groupBy(*KEY).agg(F.count(F.lit(1)).alias("n"))
+    heaviest, total = sizes.agg(F.max("n"), F.sum("n")).first()
+    if not total or heaviest <= max(HOT_KEY_MIN_ROWS, total / n):
+        return replay_by_key(rows, period, partitions)
     return replay_segmented(rows, period, partitions)
 
 

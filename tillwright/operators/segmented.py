@@ -18,6 +18,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -160,8 +161,11 @@ def replay_segmented(rows: DataFrame, period: str | None = None, segments: int |
     prepared = rows.select(*inv.KEY, "scan_id", "unit_qty", "repl_qty", "restock", "open_stock",
                            "open_on_order", "arrival_ts", per.alias("period")).withColumn("_k", _order_key(bool(period)))
     key_schema = prepared.schema["_k"].dataType
+    # The rows feed several passes; keep them so the sources are read once.
+    prepared = prepared.persist(StorageLevel.MEMORY_AND_DISK)
     total = prepared.count()
     if total == 0:
+        prepared.unpersist()
         return spark.createDataFrame([], inv.REPLAY_SCHEMA)
     fraction = min(1.0, SAMPLE_PER_SEGMENT * n / total)
     sample = [r[0] for r in prepared.select("_k").sample(False, fraction, seed=7).orderBy("_k").collect()]
@@ -190,6 +194,7 @@ def replay_segmented(rows: DataFrame, period: str | None = None, segments: int |
         if (a["store_id"], a["item_id"]) == (b["store_id"], b["item_id"]):
             links[(part, b["store_id"], b["item_id"])] = (prev, a["store_id"], a["item_id"])
     if not links:
+        prepared.unpersist()
         return first.where(F.col("_summary").isNull()).select(*inv.REPLAY_SCHEMA.names)
 
     finals = {(r["_part"], r["store_id"], r["item_id"]): _state(r) for r in summaries}
@@ -205,6 +210,9 @@ def replay_segmented(rows: DataFrame, period: str | None = None, segments: int |
         if not changed:
             break
     starts = {seg: finals[prev] for seg, prev in links.items()}
-    fixed = run(hot, starts, True).where(F.col("_summary").isNull())
+    fixed_path = new_work_dir(spark, "ledger-fixed")
+    run(hot, starts, True).where(F.col("_summary").isNull()).write.mode("overwrite").parquet(fixed_path)
+    prepared.unpersist()
+    fixed = spark.read.schema(PASS_SCHEMA).parquet(fixed_path)
     kept = first.where(F.col("_summary").isNull()).join(F.broadcast(continued), ["_part", *inv.KEY], "left_anti")
     return kept.select(*inv.REPLAY_SCHEMA.names).unionByName(fixed.select(*inv.REPLAY_SCHEMA.names))
