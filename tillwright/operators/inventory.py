@@ -57,6 +57,12 @@ REPLAY_SCHEMA = T.StructType([
 # A key is hot when it holds more rows than this and more than one task's share.
 HOT_KEY_MIN_ROWS = 100_000
 
+PASS_SCHEMA = T.StructType(REPLAY_SCHEMA.fields + [
+    T.StructField("_part", T.IntegerType()),
+    T.StructField("_summary", T.StringType()),
+    T.StructField("_rows", T.LongType()),
+])
+
 LEDGER_COLUMNS = ["store_id", "item_id", "seq", "step", "scan_id", "trx_type", "unit_qty",
                   "qty_in_stock", "qty_on_order", "trx_id"]
 
@@ -100,61 +106,98 @@ def _int_or_none(v):
     return None if v is None or v != v else int(v)
 
 
-def replay_batches(batches: Iterator[pd.DataFrame], state: dict | None = None) -> Iterator[pd.DataFrame]:
-    """Fold sorted scan rows into ledger rows.
+def fold_segments(starts: dict, emit_entries: bool = True):
+    """The rules as a pandas batch function over sorted segments.
 
-    Input rows are grouped by key and sorted within it; a key may continue
-    across batches.  Each row carries ``repl_qty``, ``restock`` and the key's
-    opening (``open_stock``, ``open_on_order``, NULL when never counted).
-    ``state`` maps a key to ``(stock, on_order, seq)`` to resume from.
+    Rows carry ``_part`` and are sorted by part, key and scan order; a
+    segment is the run of one key inside one part.  A segment starts from
+    ``starts[(part, store, item)] = (stock, on_order, seq)`` when given, else
+    from the key's opening.  The function emits ledger entries (unless
+    ``emit_entries`` is false) and, at the end, one summary row for the first
+    and the last segment of every part with its row count and final state.
     """
-    state = {} if state is None else state
-    current = None
-    stock = on_order = seq = 0
-    for pdf in batches:
-        out = {c: [] for c in REPLAY_SCHEMA.names}
-        o_store, o_item, o_seq, o_step = out["store_id"], out["item_id"], out["seq"], out["step"]
-        o_scan, o_type, o_qty = out["scan_id"], out["trx_type"], out["unit_qty"]
-        o_stock, o_order, o_arr, o_per = out["qty_in_stock"], out["qty_on_order"], out["arrival_ts"], out["period"]
-        row = {}
-
-        def emit(kind, q, s, o):
-            o_store.append(row["store"])
-            o_item.append(row["item"])
-            o_seq.append(row["seq"])
-            o_step.append(STEP_OF[kind])
-            o_scan.append(row["scan"])
-            o_type.append(kind)
-            o_qty.append(q)
-            o_stock.append(s)
-            o_order.append(o)
-            o_arr.append(row["arrival"])
-            o_per.append(row["period"])
-
-        cols = [pdf[c].tolist() for c in ("store_id", "item_id", "scan_id", "unit_qty", "repl_qty",
-                                          "restock", "open_stock", "open_on_order", "arrival_ts",
-                                          "period")]
-        for store, item, scan, qty, repl, restock, open_stock, open_order, arrival, period in zip(*cols):
-            key = (store, item)
-            if key != current:
-                if current is not None:
-                    state[current] = (stock, on_order, seq)
-                current = key
-                if key in state:
-                    stock, on_order, seq = state[key]
-                elif _int_or_none(open_order) is not None:
-                    stock, on_order, seq = _int_or_none(open_stock), int(open_order), 0
-                else:
-                    stock, on_order, seq = lot_opening(_int_or_none(repl)), 0, 0
-            seq += 1
-            row["store"], row["item"], row["seq"], row["scan"] = store, item, seq, scan
-            row["arrival"], row["period"] = arrival, period
-            stock, on_order = apply_rules(stock, on_order, _int_or_none(repl), int(qty), restock, emit)
-        if o_store:
-            yield pd.DataFrame(out).astype({"seq": "int64", "step": "int32", "unit_qty": "Int32",
-                                            "qty_in_stock": "Int32", "qty_on_order": "Int32"})
-    if current is not None:
-        state[current] = (stock, on_order, seq)
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        seg = None
+        stock = on_order = seq = 0
+        rows_in_seg = 0
+        firsts, lasts = {}, {}
+
+        def close():
+            part = seg[0]
+            summary = (seg, rows_in_seg, stock, on_order, seq)
+            firsts.setdefault(part, summary)
+            lasts[part] = summary
+
+        for pdf in batches:
+            out = {c: [] for c in PASS_SCHEMA.names}
+            cur = {}
+
+            def emit(kind, q, s, o):
+                out["store_id"].append(cur["store"])
+                out["item_id"].append(cur["item"])
+                out["seq"].append(cur["seq"])
+                out["step"].append(STEP_OF[kind])
+                out["scan_id"].append(cur["scan"])
+                out["trx_type"].append(kind)
+                out["unit_qty"].append(q)
+                out["qty_in_stock"].append(s)
+                out["qty_on_order"].append(o)
+                out["arrival_ts"].append(cur["arrival"])
+                out["period"].append(cur["period"])
+                out["_part"].append(cur["part"])
+                out["_summary"].append(None)
+                out["_rows"].append(None)
+
+            def skip(kind, q, s, o):
+                return None
+
+            cols = [pdf[c].tolist() for c in ("_part", "store_id", "item_id", "scan_id", "unit_qty", "repl_qty",
+                                              "restock", "open_stock", "open_on_order", "arrival_ts", "period")]
+            for part, store, item, scan, qty, repl, restock, o_stock, o_order, arrival, period in zip(*cols):
+                key = (part, store, item)
+                if key != seg:
+                    if seg is not None:
+                        close()
+                    seg = key
+                    rows_in_seg = 0
+                    if key in starts:
+                        stock, on_order, seq = starts[key]
+                    elif _int_or_none(o_order) is not None:
+                        stock, on_order, seq = _int_or_none(o_stock), int(o_order), 0
+                    else:
+                        stock, on_order, seq = lot_opening(_int_or_none(repl)), 0, 0
+                seq += 1
+                rows_in_seg += 1
+                cur.update(store=store, item=item, seq=seq, scan=scan, arrival=arrival, period=period, part=part)
+                stock, on_order = apply_rules(stock, on_order, _int_or_none(repl), int(qty), restock,
+                                                  emit if emit_entries else skip)
+            if out["store_id"]:
+                yield pd.DataFrame(out).astype({"seq": "int64", "step": "int32", "unit_qty": "Int32",
+                                                "qty_in_stock": "Int32", "qty_on_order": "Int32",
+                                                "_part": "int32", "_rows": "Int64"})
+        if seg is not None:
+            close()
+        summary = {c: [] for c in PASS_SCHEMA.names}
+        for part in firsts:
+            marks = [("first", firsts[part])] if firsts[part][0] != lasts[part][0] else [("both", firsts[part])]
+            if firsts[part][0] != lasts[part][0]:
+                marks.append(("last", lasts[part]))
+            for mark, ((p, store, item), n, s, o, q) in marks:
+                for c in PASS_SCHEMA.names:
+                    summary[c].append(None)
+                summary["_part"][-1] = p
+                summary["store_id"][-1] = store
+                summary["item_id"][-1] = item
+                summary["seq"][-1] = q
+                summary["qty_in_stock"][-1] = s
+                summary["qty_on_order"][-1] = o
+                summary["_summary"][-1] = mark
+                summary["_rows"][-1] = n
+        if summary["_part"]:
+            yield pd.DataFrame(summary).astype({"seq": "int64", "step": "Int32", "unit_qty": "Int32",
+                                                "qty_in_stock": "Int32", "qty_on_order": "Int32",
+                                                "_part": "int32", "_rows": "Int64"})
+    return run
 
 
 def latest_counts(counts: DataFrame) -> DataFrame:
@@ -185,7 +228,11 @@ def opening(scan_rows: DataFrame, counts: DataFrame) -> DataFrame:
 
 
 def with_opening(scan_rows: DataFrame, counts: DataFrame) -> DataFrame:
-    """Attach the key's counted opening (NULL when never counted) to every scan row."""
+    """Attach the key's counted opening (NULL when never counted) to every scan row.
+
+    Rows then carry ``repl_qty``, ``restock``, ``open_stock`` and
+    ``open_on_order``, the columns the fold reads besides the scan itself.
+    """
     latest = latest_counts(counts).select(
         *KEY, F.col("qty_in_stock").alias("open_stock"),
         F.coalesce(F.col("qty_on_order"), F.lit(0)).alias("open_on_order"))
@@ -193,7 +240,7 @@ def with_opening(scan_rows: DataFrame, counts: DataFrame) -> DataFrame:
 
 
 def replay(rows: DataFrame, period=None, partitions: int | None = None) -> DataFrame:
-    """Run the rules over prepared rows (see :func:`replay_batches`) for every key.
+    """Run the rules over prepared rows (see :func:`fold_segments`) for every key.
 
     ``period`` optionally names a column (e.g. the local sales date) that is
     ordered before arrival inside a key and carried to the output.  When no
@@ -215,11 +262,12 @@ def replay_by_key(rows: DataFrame, period=None, partitions: int | None = None) -
     """The same replay with every key folded whole in one task (hash-partitioned by key)."""
     n = partitions or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     per = F.col(period) if period else F.lit(None).cast("date")
-    prepared = rows.select(*KEY, "scan_id", "unit_qty", "repl_qty", "restock", "open_stock",
-                           "open_on_order", "arrival_ts", per.alias("period"))
+    prepared = rows.select(F.lit(0).alias("_part"), *KEY, "scan_id", "unit_qty", "repl_qty", "restock",
+                           "open_stock", "open_on_order", "arrival_ts", per.alias("period"))
     order = [*KEY] + ([F.col("period").asc_nulls_first()] if period else []) + scan_order()
     return (prepared.repartition(n, *KEY).sortWithinPartitions(*order)
-            .mapInPandas(replay_batches, REPLAY_SCHEMA))
+            .mapInPandas(fold_segments({}), PASS_SCHEMA)
+            .where(F.col("_summary").isNull()).select(*REPLAY_SCHEMA.names))
 
 
 def with_trx_id(entries: DataFrame) -> DataFrame:

@@ -15,9 +15,6 @@ order), so two short passes over the continued segments usually suffice.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,12 +28,6 @@ SAMPLE_PER_SEGMENT = 64
 # Upper bound on boundary passes; each pass settles at least one more segment.
 MAX_PASSES = 10_000
 
-PASS_SCHEMA = T.StructType(inv.REPLAY_SCHEMA.fields + [
-    T.StructField("_part", T.IntegerType()),
-    T.StructField("_summary", T.StringType()),
-    T.StructField("_rows", T.LongType()),
-])
-
 
 def _order_key(period: bool) -> Column:
     parts = [F.col("store_id"), F.col("item_id")]
@@ -63,92 +54,6 @@ def _segment_of(key: Column, cuts: list, schema: T.StructType) -> Column:
     return build(0, len(cuts))
 
 
-def _fold(starts: dict, emit_entries: bool):
-    """Fold sorted segments; emit ledger entries and/or first/last segment summaries per part."""
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seg = None
-        stock = on_order = seq = 0
-        rows_in_seg = 0
-        firsts, lasts = {}, {}
-
-        def close():
-            part = seg[0]
-            summary = (seg, rows_in_seg, stock, on_order, seq)
-            firsts.setdefault(part, summary)
-            lasts[part] = summary
-
-        for pdf in batches:
-            out = {c: [] for c in PASS_SCHEMA.names}
-            cur = {}
-
-            def emit(kind, q, s, o):
-                out["store_id"].append(cur["store"])
-                out["item_id"].append(cur["item"])
-                out["seq"].append(cur["seq"])
-                out["step"].append(inv.STEP_OF[kind])
-                out["scan_id"].append(cur["scan"])
-                out["trx_type"].append(kind)
-                out["unit_qty"].append(q)
-                out["qty_in_stock"].append(s)
-                out["qty_on_order"].append(o)
-                out["arrival_ts"].append(cur["arrival"])
-                out["period"].append(cur["period"])
-                out["_part"].append(cur["part"])
-                out["_summary"].append(None)
-                out["_rows"].append(None)
-
-            def skip(kind, q, s, o):
-                return None
-
-            cols = [pdf[c].tolist() for c in ("_part", "store_id", "item_id", "scan_id", "unit_qty", "repl_qty",
-                                              "restock", "open_stock", "open_on_order", "arrival_ts", "period")]
-            for part, store, item, scan, qty, repl, restock, o_stock, o_order, arrival, period in zip(*cols):
-                key = (part, store, item)
-                if key != seg:
-                    if seg is not None:
-                        close()
-                    seg = key
-                    rows_in_seg = 0
-                    if key in starts:
-                        stock, on_order, seq = starts[key]
-                    elif inv._int_or_none(o_order) is not None:
-                        stock, on_order, seq = inv._int_or_none(o_stock), int(o_order), 0
-                    else:
-                        stock, on_order, seq = inv.lot_opening(inv._int_or_none(repl)), 0, 0
-                seq += 1
-                rows_in_seg += 1
-                cur.update(store=store, item=item, seq=seq, scan=scan, arrival=arrival, period=period, part=part)
-                stock, on_order = inv.apply_rules(stock, on_order, inv._int_or_none(repl), int(qty), restock,
-                                                  emit if emit_entries else skip)
-            if out["store_id"]:
-                yield pd.DataFrame(out).astype({"seq": "int64", "step": "int32", "unit_qty": "Int32",
-                                                "qty_in_stock": "Int32", "qty_on_order": "Int32",
-                                                "_part": "int32", "_rows": "Int64"})
-        if seg is not None:
-            close()
-        summary = {c: [] for c in PASS_SCHEMA.names}
-        for part in firsts:
-            marks = [("first", firsts[part])] if firsts[part][0] != lasts[part][0] else [("both", firsts[part])]
-            if firsts[part][0] != lasts[part][0]:
-                marks.append(("last", lasts[part]))
-            for mark, ((p, store, item), n, s, o, q) in marks:
-                for c in PASS_SCHEMA.names:
-                    summary[c].append(None)
-                summary["_part"][-1] = p
-                summary["store_id"][-1] = store
-                summary["item_id"][-1] = item
-                summary["seq"][-1] = q
-                summary["qty_in_stock"][-1] = s
-                summary["qty_on_order"][-1] = o
-                summary["_summary"][-1] = mark
-                summary["_rows"][-1] = n
-        if summary["_part"]:
-            yield pd.DataFrame(summary).astype({"seq": "int64", "step": "Int32", "unit_qty": "Int32",
-                                                "qty_in_stock": "Int32", "qty_on_order": "Int32",
-                                                "_part": "int32", "_rows": "Int64"})
-    return run
-
-
 def _state(row) -> tuple:
     return (row["qty_in_stock"], row["qty_on_order"], row["seq"])
 
@@ -178,12 +83,12 @@ def replay_segmented(rows: DataFrame, period: str | None = None, segments: int |
 
     def run(df: DataFrame, starts: dict, emit_entries: bool) -> DataFrame:
         return (df.repartition(n, "_part").sortWithinPartitions("_part", "_k")
-                .mapInPandas(_fold(starts, emit_entries), PASS_SCHEMA))
+                .mapInPandas(inv.fold_segments(starts, emit_entries), inv.PASS_SCHEMA))
 
     # Pass 1: every segment from its key's opening; written out to cut the lineage.
     first_path = new_work_dir(spark, "ledger-pass")
     run(parted, {}, True).write.mode("overwrite").parquet(first_path)
-    first = spark.read.schema(PASS_SCHEMA).parquet(first_path)
+    first = spark.read.schema(inv.PASS_SCHEMA).parquet(first_path)
     summaries = first.where(F.col("_summary").isNotNull()).collect()
     firsts = {r["_part"]: r for r in summaries if r["_summary"] in ("first", "both")}
     lasts = {r["_part"]: r for r in summaries if r["_summary"] in ("last", "both")}
@@ -213,6 +118,6 @@ def replay_segmented(rows: DataFrame, period: str | None = None, segments: int |
     fixed_path = new_work_dir(spark, "ledger-fixed")
     run(hot, starts, True).where(F.col("_summary").isNull()).write.mode("overwrite").parquet(fixed_path)
     prepared.unpersist()
-    fixed = spark.read.schema(PASS_SCHEMA).parquet(fixed_path)
+    fixed = spark.read.schema(inv.PASS_SCHEMA).parquet(fixed_path)
     kept = first.where(F.col("_summary").isNull()).join(F.broadcast(continued), ["_part", *inv.KEY], "left_anti")
     return kept.select(*inv.REPLAY_SCHEMA.names).unionByName(fixed.select(*inv.REPLAY_SCHEMA.names))

@@ -122,18 +122,31 @@ def current_items(base: DataFrame, latest_changes: DataFrame) -> DataFrame:
         .select(*schemas.ITEM_MASTER.names).unionByName(live)
 
 
+def _as_int(v):
+    return None if v is None or pd.isna(v) else int(v)
+
+
 def _inventory_state_fn(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Replay one key's scans of this micro-batch from its stored state."""
     rows = pd.concat(list(pdfs), ignore_index=True)
     rows["_neg"] = -rows["unit_qty"]
     rows = rows.sort_values(["arrival_ts", "scan_id", "_neg"], kind="stable").drop(columns="_neg")
-    memo = {}
-    k = (int(key[0]), int(key[1]))
+    rows.insert(0, "_part", 0)
+    starts = {}
     if state.exists:
         stock, on_order, seq = state.get
-        memo[k] = (None if stock is None else int(stock), int(on_order), int(seq))
-    yield from inv.replay_batches(iter([rows]), memo)
-    stock, on_order, seq = memo[k]
-    state.update((stock, on_order, seq))
+        starts[(0, int(key[0]), int(key[1]))] = (_as_int(stock), int(on_order), int(seq))
+    final = None
+    for out in inv.fold_segments(starts)(iter([rows])):
+        summary = out["_summary"].notna()
+        if summary.any():
+            last = out[summary].iloc[-1]
+            final = (_as_int(last["qty_in_stock"]), _as_int(last["qty_on_order"]), int(last["seq"]))
+        entries = out[~summary]
+        if len(entries):
+            yield entries[inv.REPLAY_SCHEMA.names]
+    if final is not None:
+        state.update(final)
 
 
 def inventory_stream(scans_stream: DataFrame, items: DataFrame, counts: DataFrame, ledger: str,
