@@ -24,6 +24,7 @@ ROOTS = ["sf0.01", "odd"]
     (M.store_local_time, Z.STORE_LOCAL_TIME_SQL),
     (M.traffic_vs_profile, TR.TRAFFIC_VS_PROFILE_SQL),
     (M.region_throughput, TR.REGION_THROUGHPUT_SQL),
+    (M.late_arrival_share, TR.LATE_ARRIVAL_SHARE_SQL),
 ])
 def test_job_matches_sql(spark, sf, job, sql):
     root = data_root(sf)

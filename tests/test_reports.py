@@ -34,6 +34,7 @@ ROOTS = ["sf0.01", "odd"]
     (P.lookup_products, C.LOOKUP_PRODUCTS_SQL, False),
     (P.parse_scan_time, PARSE_SCAN_TIME_SQL, False),
     (P.filter_scannable_items, S.FILTER_ITEMS_SQL, False),
+    (P.store_daily_sales, R.STORE_DAILY_SALES_SQL, False),
 ])
 def test_report_matches_sql(spark, sf, job, sql, ordered):
     root = data_root(sf)

@@ -87,6 +87,16 @@ def region_category_sales(monthly: DataFrame) -> DataFrame:
             .orderBy(F.desc_nulls_last("net_sales"), F.asc("region"), F.asc("category_name")))
 
 
+def store_daily_sales(scans: DataFrame, stores: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Catalog-price units and sales per store and local day over current scans."""
+    cur = current_bronze(scans)
+    lines = (cur.join(stores.select("store_id"), "store_id", "left_semi")
+             .join(catalog.select("item_upc", "item_price"), "item_upc"))
+    return (lines.groupBy("store_id", F.to_date("scan_ts").alias("sales_date"))
+            .agg(F.count(F.lit(1)).alias("scans"), F.sum("unit_qty").cast("bigint").alias("net_units"),
+                 total(line_amount("unit_qty", "item_price", "decimal(21,2)")).alias("net_sales")))
+
+
 def sales_pivot(monthly: DataFrame, regions=None) -> DataFrame:
     """One row per category and one catalog-price sales column per region.
 
@@ -396,3 +406,11 @@ SELECT category_name,
 ) + """
 FROM lines GROUP BY category_name
 """
+
+STORE_DAILY_SALES_SQL = f"""
+WITH {CURRENT_VALID_SCANS_CTE}
+SELECT store_id, CAST(scan_ts AS DATE) AS sales_date, count(*) AS scans,
+       CAST(sum(unit_qty) AS BIGINT) AS net_units,
+       CAST(sum(unit_qty * item_price) AS DECIMAL(20,2)) AS net_sales
+FROM lines GROUP BY ALL
+"""

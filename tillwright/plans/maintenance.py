@@ -80,6 +80,11 @@ def arrival_latency_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return traffic.arrival_latency_quantiles(t.scans, t.stores)
 
 
+def late_arrival_share(spark: SparkSession, root: str) -> DataFrame:
+    t = sales_inputs(spark, root)
+    return traffic.late_arrival_share(t.scans, t.stores)
+
+
 def approx_distinct_items_per_store_day(spark: SparkSession, root: str) -> DataFrame:
     return traffic.approx_distinct_items_per_store_day(read_table(spark, root, "pos_scans"))
 

@@ -119,6 +119,12 @@ def daily_category_summary(spark: SparkSession, root: str, as_of: str = DEFAULT_
     return reports.daily_category_summary(t.scans, t.stores, t.catalog, as_of)
 
 
+def store_daily_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Catalog-price units and sales per store and local day."""
+    t = sales_inputs(spark, root)
+    return reports.store_daily_sales(t.scans, t.stores, t.catalog)
+
+
 def void_rate_by_store(spark: SparkSession, root: str) -> DataFrame:
     return scan_ops.void_rate_by_store(read_table(spark, root, "pos_scans"))
 
