@@ -4,8 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwright import schemas
 from tillwright.operators import inventory as inv
+from tillwright.operators.changes import merge_upsert
 from tillwright.operators.dims import bounded_broadcast
+from tillwright.plans import replenishment
+from tillwright.plans.tables import current_version, read_current, store_version, table_in
+from tillwright.session import new_work_dir
 from tillwright.sources.lake import read_table
 
 # Clock of repeatable ledger-upkeep runs (store-local wall time).
@@ -26,12 +31,28 @@ def ledger_live_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def tombstone_transfers(spark: SparkSession, root: str, as_of: str = TOMBSTONE_AS_OF,
-                        fraction: float = 0.2) -> DataFrame:
-    return inv.tombstone_transfers(read_table(spark, root, "inventory_trx"), as_of, fraction)
-
-
-def current_counts_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    return inv.current_count_table(read_table(spark, root, "inventory_counts"))
+                        fraction: float = 0.2, warehouse: str | None = None) -> DataFrame:
+    """Mark the oldest pending transfers deleted and append the markers to the stored ledger.
+
+    Pending entries are read from the stored ledger when there is one, so a
+    later run never marks an entry twice.
+    """
+    warehouse = warehouse or new_work_dir(spark, "warehouse")
+    path = table_in(warehouse, "inventory", "inventory_trx")
+    ledger = (read_current(spark, path, schemas.INVENTORY_TRX) if current_version(spark, path)
+              else read_table(spark, root, "inventory_trx"))
+    markers = inv.tombstone_transfers(ledger, as_of, fraction)
+    store_version(ledger.unionByName(markers), path, schemas.INVENTORY_TRX)
+    return markers
+
+
+def current_counts_snapshot(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Upsert the latest count per store and item into the stored counts table."""
+    warehouse = warehouse or new_work_dir(spark, "warehouse")
+    path = table_in(warehouse, "inventory", "inventory_counts")
+    latest = inv.current_count_table(read_table(spark, root, "inventory_counts"))
+    merged = merge_upsert(read_current(spark, path, schemas.INVENTORY_COUNTS), latest, inv.KEY)
+    return store_version(merged, path, schemas.INVENTORY_COUNTS)
 
 
 def inventory_reconciliation(spark: SparkSession, root: str) -> DataFrame:
@@ -40,14 +61,23 @@ def inventory_reconciliation(spark: SparkSession, root: str) -> DataFrame:
                               bounded_broadcast(read_table(spark, root, "item_master")))
 
 
-def reorder_requests(spark: SparkSession, root: str) -> DataFrame:
-    return inv.reorder_requests(read_table(spark, root, "inventory_counts"),
-                                bounded_broadcast(read_table(spark, root, "item_master")))
+def reorder_requests(spark: SparkSession, root: str, as_of: str = TOMBSTONE_AS_OF,
+                     warehouse: str | None = None) -> DataFrame:
+    """Raise requests for keys below their lot; store the requests, Order entries and counts."""
+    warehouse = warehouse or new_work_dir(spark, "warehouse")
+    return replenishment.raise_requests(
+        spark, read_table(spark, root, "inventory_counts"),
+        bounded_broadcast(read_table(spark, root, "item_master")),
+        read_table(spark, root, "restock_requests"), read_table(spark, root, "inventory_trx"), warehouse, as_of)
 
 
-def fulfil_restocks(spark: SparkSession, root: str, due_before: str = DUE_BEFORE) -> DataFrame:
-    return inv.fulfil_restocks(read_table(spark, root, "restock_requests"),
-                               read_table(spark, root, "inventory_counts"), due_before)
+def fulfil_restocks(spark: SparkSession, root: str, due_before: str = DUE_BEFORE,
+                    warehouse: str | None = None) -> DataFrame:
+    """Deliver due requests; store the Restock entries, the open requests and the counts."""
+    warehouse = warehouse or new_work_dir(spark, "warehouse")
+    return replenishment.deliver_requests(
+        spark, read_table(spark, root, "restock_requests"), read_table(spark, root, "inventory_counts"),
+        read_table(spark, root, "inventory_trx"), warehouse, due_before, due_before)
 
 
 # DuckDB statements of the same results, used by the tests as independent checks.

@@ -4,15 +4,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillwright.functions import strings as S
 from tillwright.functions import timezones as Z
 from tillwright.functions.timestamps import add_timestamp as _add_timestamp
 from tillwright.functions.transforms import apply_transforms as _apply_transforms
 from tillwright.operators import changes, quality, traffic
+from tillwright import schemas
 from tillwright.plans.inputs import sales_inputs
+from tillwright.plans.tables import read_current, store_version, table_in
+from tillwright.session import new_work_dir
 from tillwright.sources.lake import read_table
 
+# Per item, the latest applied change (deletes included) with its sequence number.
+ITEM_CHANGE_STATE = T.StructType([f for f in schemas.ITEM_CHANGES.fields
+                                  if f.name not in ("change_ts", "ingest_ts")])
+
 # Clock of repeatable transform runs (a UTC instant with sub-millisecond digits).
 RUN_AS_OF = "2026-12-31 18:45:30.123456"
 # Category and factor of the registered repricing run.
@@ -34,10 +42,21 @@ def find_orphans(spark: SparkSession, root: str) -> DataFrame:
     return quality.find_orphans(_tables(spark, root, names))
 
 
-def apply_item_changes(spark: SparkSession, root: str) -> DataFrame:
-    current, _ = changes.apply_changes(read_table(spark, root, "item_master"),
-                                       read_table(spark, root, "item_changes"), "item_id")
-    return current
+def apply_item_changes(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Apply the change feed to the item master and store the item table and its change state.
+
+    The winning change per item (deletes included, with their sequence) is
+    stored next to the table; a later run applies new changes together with
+    that state, so an older change landing late cannot revive a deleted item.
+    """
+    warehouse = warehouse or new_work_dir(spark, "warehouse")
+    state_path = table_in(warehouse, "items", "item_change_state")
+    feed = read_table(spark, root, "item_changes")
+    prior = read_current(spark, state_path, ITEM_CHANGE_STATE)
+    current, winners = changes.apply_changes(read_table(spark, root, "item_master"),
+                                             prior.unionByName(feed.select(*ITEM_CHANGE_STATE.names)), "item_id")
+    store_version(winners.select(*ITEM_CHANGE_STATE.names), state_path, ITEM_CHANGE_STATE)
+    return store_version(current, table_in(warehouse, "items", "item_master"), schemas.ITEM_MASTER)
 
 
 def reprice_category_items(spark: SparkSession, root: str, category_code=REPRICE_CATEGORY,

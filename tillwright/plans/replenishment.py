@@ -38,7 +38,7 @@ def raise_requests(spark: SparkSession, counts: DataFrame, items: DataFrame, req
     upd = new.select(*inv.KEY, "qty_in_stock", F.col("new_qty_on_order").alias("qty_on_order"),
                      F.lit(as_of).cast("timestamp_ntz").alias("last_updated"))
     write_next(merge_upsert(current, upd, inv.KEY), _table(warehouse, "inventory_counts"))
-    return new
+    return new.select(*inv.KEY, "qty_in_stock", "request_qty", "new_qty_on_order")
 
 
 def deliver_requests(spark: SparkSession, requests: DataFrame, counts: DataFrame, ledger: DataFrame,

@@ -12,6 +12,8 @@ from tillwright.functions.scan_time import parse_scan_time as _parse_scan_time
 from tillwright.operators import reports, scans as scan_ops
 from tillwright.operators.sales import filter_items, sales_by_month, sales_detail
 from tillwright.plans.inputs import sales_inputs
+from tillwright.plans.tables import store_version
+from tillwright.session import new_work_dir
 from tillwright.sources.lake import read_table
 
 # Default clock of repeatable report runs (UTC instant / store-local wall time).
@@ -44,10 +46,18 @@ def monthly_item_sales(spark: SparkSession, root: str) -> DataFrame:
     return reports.monthly_item_sales(t.scans, t.stores, t.catalog)
 
 
-def monthly_sales(spark: SparkSession, root: str) -> DataFrame:
-    """The silver monthly table computed from bronze."""
+def monthly_sales(spark: SparkSession, root: str, view: str | None = None) -> DataFrame:
+    """The silver monthly table computed from bronze, optionally registered as a view."""
     t = sales_inputs(spark, root)
-    return sales_by_month(sales_detail(t.scans, t.stores, t.catalog))
+    monthly = sales_by_month(sales_detail(t.scans, t.stores, t.catalog))
+    if view:
+        monthly.createOrReplaceTempView(view)
+    return monthly
+
+
+def sales_by_month_view(spark: SparkSession, root: str) -> DataFrame:
+    """The silver monthly table registered as the view ``sales_by_month``."""
+    return monthly_sales(spark, root, view="sales_by_month")
 
 
 def silver_region_category_sales(spark: SparkSession, root: str) -> DataFrame:
@@ -145,6 +155,9 @@ def filter_scannable_items(spark: SparkSession, root: str, max_id: int = 50000,
     return filter_items(read_table(spark, root, "item_master"), max_id, category_code)
 
 
-def items_categories(spark: SparkSession, root: str) -> DataFrame:
+def items_categories(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Items joined to their categories, stored as a silver table."""
+    from tillwright.plans.silver import ITEMS_CATEGORIES, table_path
+    warehouse = warehouse or new_work_dir(spark, "warehouse")
     t = sales_inputs(spark, root)
-    return t.catalog
+    return store_version(t.catalog, table_path(warehouse, "items_categories"), ITEMS_CATEGORIES)

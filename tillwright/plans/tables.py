@@ -67,3 +67,19 @@ def write_next(df: DataFrame, table_path: str, partition_by=None) -> str:
         writer = writer.partitionBy(*([partition_by] if isinstance(partition_by, str) else partition_by))
     writer.parquet(path)
     return path
+
+
+def store_version(df: DataFrame, table_path: str, schema: T.StructType | None = None,
+                  partition_by=None) -> DataFrame:
+    """Write ``df`` as the table's next version and return the stored rows."""
+    path = write_next(df, table_path, partition_by)
+    reader = df.sparkSession.read
+    if schema is not None:
+        reader = reader.schema(schema)
+    names = schema.names if schema is not None else df.columns
+    return reader.parquet(path).select(*names)
+
+
+def table_in(warehouse: str, area: str, name: str) -> str:
+    """Folder of table ``name`` in an area (``silver``, ``inventory``, ``items``...) of a warehouse."""
+    return f"{warehouse.rstrip('/')}/{area}/{name}"
