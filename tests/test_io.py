@@ -6,7 +6,6 @@ import json
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.conftest import data_root
 from tests.oracle import assert_same_rows, spark_rows
