@@ -26,7 +26,7 @@ from tillwright.operators import inventory as inv
 from tillwright.operators.sales import sales_detail
 from tillwright.sources import messages
 from tillwright.sources.files import LEDGER_JSON_OPTIONS
-from tillwright.streaming.changelog import DELETED, batch_path, write_batch
+from tillwright.streaming.changelog import DELETED, batch_path, compact, write_batch
 
 SCAN_STATE = T.StructType(schemas.SCAN.fields + [T.StructField("voided", T.BooleanType())])
 BRONZE_LOG = T.StructType(schemas.SCAN.fields + [T.StructField("voided", T.BooleanType())])
@@ -39,6 +39,14 @@ COUNT_LOG = T.StructType([T.StructField("store_id", T.LongType()), T.StructField
                           T.StructField("last_seq", T.LongType())])
 
 
+def _log_batch(df: DataFrame, log: str, batch_id: int, schema: T.StructType, keys,
+               compact_every: int | None, partition_by=None) -> None:
+    """Write one micro-batch to a change log and fold the log every ``compact_every`` batches."""
+    write_batch(df, log, batch_id, partition_by)
+    if compact_every and (batch_id + 1) % compact_every == 0:
+        compact(df.sparkSession, log, schema, keys, partition_by)
+
+
 def _resolved(rows: DataFrame, order: str) -> DataFrame:
     """Running resolution per scan id: the highest ``order`` row wins, a void anywhere zeroes it."""
     latest = F.max(F.struct(order, "store_id", "scan_datetime", "item_upc", "unit_price", "unit_qty"))
@@ -49,13 +57,14 @@ def _resolved(rows: DataFrame, order: str) -> DataFrame:
 
 
 def scan_stream_to_bronze(messages_stream: DataFrame, bronze: str, rejects: str, checkpoint: str,
-                          trigger: dict | None = None) -> list[StreamingQuery]:
+                          trigger: dict | None = None, compact_every: int | None = None) -> list[StreamingQuery]:
     """Decode the scan topic, quarantine rejects and upsert valid scans into bronze by scan id.
 
     Two queries share the source: rejects (with raw value, offset and reason)
     go to an append-only file sink; valid scans feed a keyed state that keeps
     the highest-offset message and any void per scan id, and every changed
-    id is logged to bronze each micro-batch.
+    id is logged to bronze each micro-batch (folded into a base every
+    ``compact_every`` batches when given).
     """
     trigger = trigger or {"availableNow": True}
     decoded = messages.decode_scans(messages_stream)
@@ -67,12 +76,15 @@ def scan_stream_to_bronze(messages_stream: DataFrame, bronze: str, rejects: str,
         "item_upc", "unit_qty", "unit_price")
     state = _resolved(good, "msg_offset")
     q2 = (state.writeStream.outputMode("update").option("checkpointLocation", f"{checkpoint}/bronze")
-          .foreachBatch(lambda df, batch_id: write_batch(df, bronze, batch_id)).trigger(**trigger).start())
+          .foreachBatch(lambda df, batch_id: _log_batch(df, bronze, batch_id, BRONZE_LOG, "scan_id",
+                                                        compact_every))
+          .trigger(**trigger).start())
     return [q1, q2]
 
 
 def stream_upsert_sales(scans_stream: DataFrame, stores: DataFrame, catalog: DataFrame, bronze: str,
-                        silver: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+                        silver: str, checkpoint: str, trigger: dict | None = None,
+                        compact_every: int | None = None) -> StreamingQuery:
     """Keep bronze scans and silver sales detail current as scans, voids and copies arrive.
 
     The state keeps each scan id's current row; every micro-batch logs the
@@ -92,14 +104,16 @@ def stream_upsert_sales(scans_stream: DataFrame, stores: DataFrame, catalog: Dat
                 .select("scan_id", *[F.lit(None).cast(f.dataType).alias(f.name)
                                      for f in schemas.SALES_DETAIL.fields if f.name != "scan_id"],
                         F.lit(True).alias(DELETED)))
-        write_batch(kept.unionByName(gone), silver, batch_id)
+        _log_batch(kept.unionByName(gone), silver, batch_id, SILVER_LOG, "scan_id", compact_every)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            compact(batch.sparkSession, bronze, BRONZE_LOG, "scan_id")
 
     return (state.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
             .foreachBatch(upsert).trigger(**trigger).start())
 
 
 def item_changes_stream(changes_stream: DataFrame, items_log: str, checkpoint: str,
-                        trigger: dict | None = None) -> StreamingQuery:
+                        trigger: dict | None = None, compact_every: int | None = None) -> StreamingQuery:
     """Keep the latest change per item id in state and log changed items each micro-batch.
 
     The state holds the highest ``change_seq`` per item, deletes included, so
@@ -111,7 +125,8 @@ def item_changes_stream(changes_stream: DataFrame, items_log: str, checkpoint: s
     out = latest.select("item_id", *[F.col(f"_l.{c}").alias(c) for c in cols if c != "op"],
                         F.col("_l.change_seq").alias("change_seq"), (F.col("_l.op") == "d").alias(DELETED))
     return (out.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-            .foreachBatch(lambda df, batch_id: write_batch(df.select(*ITEM_LOG.names), items_log, batch_id))
+            .foreachBatch(lambda df, batch_id: _log_batch(df.select(*ITEM_LOG.names), items_log, batch_id,
+                                                          ITEM_LOG, "item_id", compact_every))
             .trigger(**trigger).start())
 
 
