@@ -82,3 +82,22 @@ def test_text_scan_stream(spark, scratch):
     q.awaitTermination()
     rows = spark.table("decoded_topic").collect()
     assert sorted(r.reject_reason is None for r in rows) == [False, True]
+
+
+def test_transform_chain_on_a_stream(spark, scratch):
+    from tillwright.functions.transforms import apply_transforms
+    from tillwright.plans.maintenance import RUN_AS_OF, TRANSFORM_STEPS
+    import shutil
+    root = data_root("odd")
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    shutil.copyfile(os.path.join(root, "pos_scans.parquet"), os.path.join(landing, "scans.parquet"))
+    stream = spark.readStream.schema(schemas.POS_SCANS).parquet(landing)
+    out = apply_transforms(stream.select("scan_id", "item_upc"), TRANSFORM_STEPS, as_of=RUN_AS_OF)
+    q = (out.writeStream.format("memory").queryName("transformed_scans")
+         .option("checkpointLocation", os.path.join(scratch, "ckpt")).trigger(availableNow=True).start())
+    q.awaitTermination()
+    got = spark.table("transformed_scans")
+    batch = apply_transforms(spark.read.parquet(os.path.join(root, "pos_scans.parquet")).select("scan_id", "item_upc"),
+                             TRANSFORM_STEPS, as_of=RUN_AS_OF)
+    assert sorted(got.collect()) == sorted(batch.collect())
