@@ -100,4 +100,6 @@ def test_transform_chain_on_a_stream(spark, scratch):
     got = spark.table("transformed_scans")
     batch = apply_transforms(spark.read.parquet(os.path.join(root, "pos_scans.parquet")).select("scan_id", "item_upc"),
                              TRANSFORM_STEPS, as_of=RUN_AS_OF)
-    assert sorted(got.collect()) == sorted(batch.collect())
+    def key(r):
+        return tuple((x is None, str(x)) for x in r)
+    assert sorted(got.collect(), key=key) == sorted(batch.collect(), key=key)
