@@ -302,6 +302,17 @@ def current_counts(ledger: DataFrame, since=None) -> DataFrame:
     return out.select(*KEY, "_l.qty_in_stock", "_l.qty_on_order", F.col("_l.seq").alias("last_seq"))
 
 
+def stockout_exposure(ledger: DataFrame) -> DataFrame:
+    """Per key: scans replayed, scans that needed a transfer to lift stock to one unit, and their share.
+
+    A high share means the shelf ran out often between deliveries.
+    """
+    per_scan = ledger.groupBy(*KEY, "seq").agg(F.bool_or(F.col("trx_type") == TRANSFER_IN).alias("_short"))
+    return (per_scan.groupBy(*KEY)
+            .agg(F.count(F.lit(1)).alias("scans"), F.count(F.when(F.col("_short"), 1)).alias("short_scans"))
+            .withColumn("exposure", F.col("short_scans") / F.col("scans")))
+
+
 def daily_closing(ledger: DataFrame) -> DataFrame:
     """Closing stock and on-order per key and period of a ledger replayed by period."""
     last = F.max(F.struct("seq", "step", "qty_in_stock", "qty_on_order")).alias("_l")
