@@ -103,3 +103,14 @@ def test_transform_chain_on_a_stream(spark, scratch):
     def key(r):
         return tuple((x is None, str(x)) for x in r)
     assert sorted(got.collect(), key=key) == sorted(batch.collect(), key=key)
+
+
+def test_broadcast_guard(spark):
+    from tillwright.operators.dims import bounded_broadcast, row_width
+    small = spark.range(0, 10)
+    assert "broadcast" in bounded_broadcast(small, max_rows=10)._jdf.queryExecution().logical().toString().lower()
+    big = spark.range(0, 11)
+    assert "broadcast" not in bounded_broadcast(big, max_rows=10)._jdf.queryExecution().logical().toString().lower()
+    wide = spark.range(0, 10).selectExpr("id", "repeat('x', 5) AS s")
+    assert "broadcast" not in bounded_broadcast(wide, max_bytes=row_width(wide.schema) * 5)._jdf.queryExecution() \
+        .logical().toString().lower()
