@@ -166,7 +166,7 @@ def _inventory_state_fn(key, pdfs: Iterator[pd.DataFrame], state: GroupState) ->
 
 def inventory_stream(scans_stream: DataFrame, items: DataFrame, counts: DataFrame, ledger: str,
                      counts_log: str, rejects: str, checkpoint: str, max_rows: int = 50000,
-                     trigger: dict | None = None) -> list[StreamingQuery]:
+                     trigger: dict | None = None, compact_every: int | None = None) -> list[StreamingQuery]:
     """Run the inventory rules continuously with per-key state across micro-batches.
 
     ``scans_stream`` carries a ``restock`` flag per scan.  Scans with an
@@ -194,7 +194,8 @@ def inventory_stream(scans_stream: DataFrame, items: DataFrame, counts: DataFram
         entries = batch.sparkSession.read.parquet(staged)
         (inv.ledger_columns(entries).write.mode("overwrite").option("maxRecordsPerFile", max_rows)
          .options(**LEDGER_JSON_OPTIONS).json(f"{ledger.rstrip('/')}/entries/batch_id={batch_id:012d}"))
-        write_batch(inv.current_counts(entries).select(*COUNT_LOG.names), counts_log, batch_id)
+        _log_batch(inv.current_counts(entries).select(*COUNT_LOG.names), counts_log, batch_id, COUNT_LOG,
+                   inv.KEY, compact_every)
 
     q2 = (entries.writeStream.outputMode("append").option("checkpointLocation", f"{checkpoint}/ledger")
           .foreachBatch(sink).trigger(**trigger).start())
