@@ -128,3 +128,11 @@ def test_transform_error_paths(spark):
                                "stringop.dest.column": "n2"}])
     upper = [{"stringop.operation": "toUpperCase", "stringop.source.column": "name", "stringop.dest.column": "name"}]
     assert apply_transforms(df, upper).first().name == "X "
+
+
+def test_reading_tables_pins_utc(spark):
+    import os
+    from tillwright.sources.lake import read_table
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    read_table(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"), "stores")
+    assert spark.conf.get("spark.sql.session.timeZone") == "UTC"

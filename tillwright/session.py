@@ -42,6 +42,16 @@ def get_session(app_name: str = "tillwright", master: str | None = None,
     return spark
 
 
+def pin_utc(spark: SparkSession) -> None:
+    """Pin the session zone to UTC.
+
+    Instants (arrival and processing times) convert to and from wall clocks
+    through the session zone; the library defines those conversions in UTC.
+    """
+    if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def work_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwright import schemas
+from tillwright.session import pin_utc
 
 
 def table_path(root: str, name: str, fmt: str = "parquet") -> str:
@@ -13,7 +14,11 @@ def table_path(root: str, name: str, fmt: str = "parquet") -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """Read lake table ``name`` under ``root`` bound to its declared schema."""
+    """Read lake table ``name`` under ``root`` bound to its declared schema.
+
+    The session zone is pinned to UTC first, since the tables' instants are UTC.
+    """
+    pin_utc(spark)
     schema = schemas.TABLES.get(name)
     reader = spark.read.format(fmt)
     if schema is not None:
