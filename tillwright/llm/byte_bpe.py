@@ -19,16 +19,38 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwright.llm.pieces import PieceStore, splitter
-from tillwright.llm.texts import slices
+from tillwright.llm.pieces import ChunkStore, joined, splitter
+from tillwright.llm.texts import per_text
+
+LONG_PIECE = 64            # bytes
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Every place of the least pair contracts in one round where no token of lower rank contains the merged one, as
-# nothing can then come between them; in a run of equal tokens that is every second place. Else the leftmost does.
+# The rounds for short pieces: the leftmost pair of least rank of each piece contracts.
 ENCODE_SQL = """
+WITH RECURSIVE state(piece, pos, token, merging) AS (
+    SELECT piece, pos, token, true FROM input WHERE NOT long
+    UNION ALL
+    (WITH pairs AS MATERIALIZED (
+        SELECT piece, pos, token, lead(token) OVER places AS next, lead(pos) OVER places AS next_pos
+        FROM state WHERE merging
+        WINDOW places AS (PARTITION BY piece ORDER BY pos)
+    ), least AS MATERIALIZED (
+        SELECT piece, min(merged::BIGINT << 32 | pos) AS best, arg_min(next_pos, merged::BIGINT << 32 | pos) AS gone
+        FROM pairs JOIN merges ON token = first AND next = second GROUP BY piece
+    )
+    SELECT piece, pos, CASE WHEN pos = best & 4294967295 THEN (best >> 32)::INTEGER ELSE token END, best IS NOT NULL
+    FROM pairs LEFT JOIN least USING (piece) WHERE gone IS DISTINCT FROM pos)
+)
+SELECT piece, pos, token FROM state WHERE NOT merging
+"""
+
+# The same for long pieces in fewer rounds and with one state for all rounds. Every place of the least pair contracts
+# at once where no token of lower rank contains the merged one, as nothing can then come between them; in a run of
+# equal tokens that is every second place. Else the leftmost does.
+ENCODE_LONG_SQL = """
 WITH RECURSIVE state(piece, pos, token) USING KEY (piece, pos) AS (
-    SELECT piece, pos, token FROM input
+    SELECT piece, pos, token FROM input WHERE long
     UNION ALL
     (WITH pairs AS MATERIALIZED (
         SELECT piece, pos, token, lead(token) OVER places AS next, lead(pos) OVER places AS next_pos
@@ -63,7 +85,7 @@ SELECT piece, pos, token FROM state WHERE token IS NOT NULL
 """
 
 DECODE_SQL = """
-SELECT string_agg(token, ' ' ORDER BY pos) AS ids, unhex(string_agg(hex(bytes), '' ORDER BY pos)) AS bytes
+SELECT string_agg(token, ' ' ORDER BY pos) || ' ' AS ids, unhex(string_agg(hex(bytes), '' ORDER BY pos)) AS bytes
 FROM encoded JOIN vocabulary USING (token) GROUP BY piece ORDER BY piece
 """
 
@@ -89,7 +111,7 @@ def read_vocabulary(path: str) -> Vocabulary:
 class Encoder:
     """One task's database with the vocabulary and its merges."""
 
-    def __init__(self, vocabulary: Vocabulary):
+    def __init__(self, vocabulary: Vocabulary, pattern: str):
         self.rank = {token: k for k, token in enumerate(vocabulary.tokens)}
         self.byte_rank = np.array([self.rank[bytes([b])] for b in range(256)], np.int32)
         merges, inner = [], set()
@@ -107,7 +129,8 @@ class Encoder:
         alone = ~np.isin(merged, np.fromiter(inner, np.int32, len(inner)))
         self._table("merges", first=first, second=second, merged=merged, alone=alone)
         self._table("vocabulary", token=np.arange(len(self.rank), dtype=np.int32), bytes=list(vocabulary.tokens))
-        self.store = PieceStore(self.encode)
+        self.split = splitter(pattern)
+        self.chunks = ChunkStore(self.encode_chunks)
 
     def _table(self, name: str, **columns) -> None:
         rows = pa.table(columns)
@@ -116,25 +139,38 @@ class Encoder:
         self.db.unregister("rows")
 
     def encode(self, pieces: list[str]) -> list[tuple[str, bytes]]:
-        """Ids of each piece, joined by spaces, and the bytes that they decode to."""
+        """Ids of each piece, each followed by a space, and the bytes that they decode to."""
         data = [piece.encode() for piece in pieces]
         tokens = [[self.rank[x]] if x in self.rank else self.byte_rank[np.frombuffer(x, np.uint8)] for x in data]
         sizes = np.array([len(x) for x in tokens])
-        self._table("input", piece=np.repeat(np.arange(len(data), dtype=np.int32), sizes),
+        self._table("input", piece=np.repeat(np.arange(len(data), dtype=np.int32), sizes), long=np.repeat(sizes > LONG_PIECE, sizes),
                     pos=np.arange(sizes.sum(), dtype=np.int32), token=np.concatenate(tokens).astype(np.int32))
         self.db.execute(f"CREATE OR REPLACE TEMP TABLE encoded AS {ENCODE_SQL}")
+        if (sizes > LONG_PIECE).any():
+            self.db.execute(f"INSERT INTO encoded {ENCODE_LONG_SQL}")
         found = self.db.execute(DECODE_SQL).to_arrow_table()
         return list(zip(found["ids"].to_pylist(), found["bytes"].to_pylist(), strict=True))
 
+    def encode_chunks(self, chunks: list[str]) -> pa.Table:
+        """The same for chunks of pieces, with the number of ids."""
+        split = [self.split(chunk) for chunk in chunks]
+        pieces = list(set().union(*split))
+        encoded = dict(zip(pieces, self.encode(pieces), strict=True)) if pieces else {}
+        known = [[encoded[piece] for piece in own] for own in split]
+        ids = ["".join([x[0] for x in own]) for own in known]
+        return pa.table({"ids": pa.array(ids, pa.large_string()), "n": pa.array([x.count(" ") for x in ids], pa.int64()),
+                         "bytes": pa.array([b"".join([x[1] for x in own]) for own in known], pa.large_binary())})
+
 
-_encoders: dict[bytes, Encoder] = {}
+_encoders: dict[tuple[bytes, str], Encoder] = {}
 
 
-def encoder(vocabulary: Vocabulary) -> Encoder:
+def encoder(vocabulary: Vocabulary, pattern: str = SPLIT_PATTERN) -> Encoder:
     """The encoder of this Python process, kept from task to task."""
-    if vocabulary.digest not in _encoders:
-        _encoders[vocabulary.digest] = Encoder(vocabulary)
-    return _encoders[vocabulary.digest]
+    key = vocabulary.digest, pattern
+    if key not in _encoders:
+        _encoders[key] = Encoder(vocabulary, pattern)
+    return _encoders[key]
 
 
 def encode_documents(docs: DataFrame, vocabulary: Vocabulary, doc_id: str = "doc_id", text: str = "text",
@@ -147,18 +183,12 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary, doc_id: str = "doc
     docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        split, store = splitter(pattern), encoder(vocabulary).store
+        chunks = encoder(vocabulary, pattern).chunks
         for batch in batches:
-            for start, part in slices(batch["text"]):
-                pieces = [split(text or "") for text in part.to_pylist()]
-                store.learn(set().union(*pieces))
-                counts, ids, decoded = [], [], []
-                for own in pieces:
-                    known = [store[piece] for piece in own]
-                    joined = " ".join([x[0] for x in known])
-                    counts.append(joined.count(" ") + 1 if joined else 0)
-                    ids.append(hashlib.sha256(joined.encode()).hexdigest())
-                    decoded.append(hashlib.sha256(b"".join([x[1] for x in known])).hexdigest())
+            for start, part, found, first in chunks.encode_all(batch["text"]):
+                ids = [hashlib.sha256(own[:-1]).hexdigest() for own in joined(found["ids"], first)]
+                decoded = [hashlib.sha256(own).hexdigest() for own in joined(found["bytes"], first)]
+                counts = per_text(np.add, found["n"].to_numpy(), np.diff(first))
                 yield pa.RecordBatch.from_arrays(
                     [batch["doc_id"].slice(start, len(part)), pa.array(counts, pa.int64()), pa.array(ids, pa.string()),
                      pa.array(decoded, pa.string())], ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])

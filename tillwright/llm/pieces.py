@@ -1,43 +1,116 @@
-"""Splitting texts into the pieces that tokenizers encode on their own, and a bounded store of encoded pieces."""
+"""Fast exact tokenizing of many texts, from chunks that are encoded once.
+
+Some places always lie between two pieces, for every split pattern used here: where white space begins, after a line
+break or tab, and between a letter and a punctuation mark other than an apostrophe. So texts are cut there, each
+distinct chunk is encoded once, and texts are put together from the results.
+"""
 
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
 import regex
 
-MAX_PIECES = 400_000
+from tillwright.llm.texts import Hasher, slices, text_bytes
+
+MAX_CHUNKS = 2_000_000
+SLICE_BYTES = 4 << 20
+LEADING_BITS = 20
+
+# White space, letters, and the marks that never share a piece with letters, all of ASCII.
+_SPACE = np.array([chr(b) in "\t\n\v\f\r " for b in range(256)])
+_LETTER = np.array([b < 128 and chr(b).isalpha() for b in range(256)])
+_MARK = np.array([32 < b < 127 and not chr(b).isalnum() and chr(b) != "'" for b in range(256)])
 
 # Characters for which Python's own patterns mean the same as Unicode properties: no digits beyond 0-9,
 # no marks and no unusual spaces.
-_PLAIN = re.compile(r"[\t\n\r -~¡-©«-±´¶-¸»¿-ɏ‐-‧€]*")
-_SAME = {r"[^\s\p{L}\p{N}]": r"(?:[^\s\w]|_)", r"\p{L}": r"[^\W\d_]", r"[\p{L}]": r"[^\W\d_]", r"\p{N}": r"\d",
-         r"[\p{N}]": r"\d"}
+PLAIN = re.compile(r"[\t\n\r -~¡-©«-±´¶-¸»¿-ɏ‐-‧€]*")
+_SAME = {r"[^\s\p{L}\p{N}]": r"(?:[^\s\w]|_)", r"\p{L}": r"[^\W\d_]", r"\p{N}": r"\d"}
 
 
 def splitter(pattern: str) -> Callable[[str], list[str]]:
     """All matches of a split pattern with Unicode properties, by Python's faster patterns where they agree."""
     fast = pattern
-    for properties in sorted(_SAME, key=len, reverse=True):
-        fast = fast.replace(properties, _SAME[properties])
+    for properties, same in _SAME.items():
+        fast = fast.replace(properties, same)
     plain, full = re.compile(fast), regex.compile(pattern)
-    return lambda text: (plain if _PLAIN.fullmatch(text) else full).findall(text)
+    return lambda text: (plain if PLAIN.fullmatch(text) else full).findall(text)
 
 
-class PieceStore(dict):
-    """What each piece encodes to. It starts anew when full, so its memory is bounded."""
+class ChunkStore:
+    """What each chunk encodes to, found by the chunk's 64-bit hash; it starts anew when full."""
 
-    def __init__(self, encode: Callable[[list[str]], Iterable]):
-        super().__init__()
+    def __init__(self, encode: Callable[[list[str]], pa.Table]):
         self.encode = encode
+        self._keep(np.zeros(0, np.uint64), None)
+
+    def _keep(self, keys: np.ndarray, values: pa.Table | None) -> None:
+        """Keep these sorted keys; ``first`` says where those with the same leading bits begin."""
+        self.keys, self.values = np.append(keys, np.uint64((1 << 64) - 1)), values
+        sizes = np.bincount((keys >> np.uint64(64 - LEADING_BITS)).astype(np.int64), minlength=1 << LEADING_BITS)
+        self.first = np.cumsum(sizes) - sizes
+
+    def _find(self, keys: np.ndarray) -> np.ndarray:
+        """Place of each key, or of the next larger one."""
+        at = self.first[keys >> np.uint64(64 - LEADING_BITS)]
+        short = np.flatnonzero(self.keys[at] < keys)
+        while len(short):
+            at[short] += 1
+            short = short[self.keys[at[short]] < keys[short]]
+        return at
+
+    def learn(self, parts: list[pa.Array]) -> None:
+        """Encode the chunks of these texts that aren't known yet, all at once."""
+        chunks: dict[int, str] = {}
+        for texts in parts:
+            data, begin, end, keys, _ = _cut(texts)
+            new, first = np.unique(keys[self.keys[self._find(keys)] != keys], return_index=True)
+            if len(new):
+                where = np.flatnonzero(self.keys[self._find(keys)] != keys)[first]
+                raw = data.tobytes()
+                chunks.update({key: raw[a:b].decode() for key, a, b in
+                               zip(new.tolist(), begin[where].tolist(), end[where].tolist(), strict=True)
+                               if key not in chunks})
+        if self.values is None or chunks:
+            made = self.encode(list(chunks.values()))
+            merged = np.concatenate([self.keys[:-1], np.fromiter(chunks, np.uint64, len(chunks))])
+            order = np.argsort(merged, kind="stable")
+            both = pa.concat_tables([self.values, made]) if self.values else made
+            self._keep(merged[order], both.combine_chunks().take(pa.array(order)).combine_chunks())
+
+    def encode_all(self, texts: pa.Array) -> Iterator[tuple[int, pa.Array, pa.Table, np.ndarray]]:
+        """Slices of an array of texts: where each starts, its texts, the encoded chunks of all of them in order, and
+        the first chunk of each text (with the total as last entry)."""
+        if len(self.keys) > MAX_CHUNKS:
+            self._keep(self.keys[:0], None)
+        parts = list(slices(texts, SLICE_BYTES))
+        self.learn([part for _, part in parts])
+        for start, part in parts:
+            _, _, _, keys, first = _cut(part)
+            yield start, part, self.values.take(pa.array(self._find(keys))).combine_chunks(), first
+
+
+def _cut(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Bytes of all texts, where each chunk begins and ends, its hash, and the first chunk of each text."""
+    data, starts = text_bytes(texts)
+    space, letter, mark = _SPACE[data], _LETTER[data], _MARK[data]
+    solid = ~space
+    for lead in np.flatnonzero((data == 0xC2) | ((data >= 0xE1) & (data <= 0xE3))):  # perhaps other white space
+        solid[lead:lead + 3] = False
+    cut = np.zeros(len(data) + 1, bool)
+    cut[1:-1] = (solid[:-1] & space[1:]) | (space[:-1] & (data[:-1] != 32) & solid[1:]) \
+        | (letter[:-1] & mark[1:]) | (mark[:-1] & letter[1:])
+    cut[starts] = True
+    begin = np.flatnonzero(cut[:-1])
+    end = np.append(begin[1:], len(data))[:len(begin)]
+    return data, begin, end, Hasher(data)(begin, end), np.searchsorted(begin, starts)
+
 
-    def learn(self, pieces: set[str]) -> None:
-        """Make sure that all of these pieces are in the store."""
-        new = pieces.difference(self)
-        if len(self) + len(new) > MAX_PIECES and len(self):
-            self.clear()
-            new = pieces
-        if new:
-            names = list(new)
-            self.update(zip(names, self.encode(names), strict=True))
+def joined(values: pa.ChunkedArray, first: np.ndarray) -> list[memoryview]:
+    """The values of each text's chunks end to end, without copying them again."""
+    data, offsets = text_bytes(values.combine_chunks())
+    view, ends = memoryview(data), offsets[first].tolist()
+    return [view[a:b] for a, b in zip(ends, ends[1:], strict=False)]

@@ -47,7 +47,9 @@ def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, pa.
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all texts end to end, and the start of each (with the total as last entry)."""
-    texts = pc.fill_null(texts, "").cast(pa.large_string())
+    wide = pa.large_binary() if pa.types.is_binary(texts.type) or pa.types.is_large_binary(texts.type) \
+        else pa.large_string()
+    texts = (pc.fill_null(texts, "") if texts.null_count else texts).cast(wide)
     starts = np.frombuffer(texts.buffers()[1], np.int64, len(texts) + 1, texts.offset * 8) if len(texts) \
         else np.zeros(1, np.int64)
     data = texts.buffers()[2] if len(texts) else None
