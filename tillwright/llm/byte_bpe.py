@@ -10,6 +10,7 @@ from __future__ import annotations
 import base64
 import functools
 import hashlib
+import os
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -195,3 +196,18 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary, doc_id: str = "doc
 
     return docs.mapInArrow(encode, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_tokens long, "
                                    "ids_sha256 string, decoded_sha256 string")
+
+
+def document_tokens(spark: SparkSession, tables: str, tokenizers: str | None = None) -> DataFrame:
+    """Digests of every document's token ids and of what they decode to.
+
+    ``tokenizers`` is the folder of the rank file, by default the one that TOKENIZER_DIR names.
+    """
+    folder = tokenizers or os.environ["TOKENIZER_DIR"]
+    return encode_documents(spark.read.parquet(f"{tables}/documents.parquet"),
+                            read_vocabulary(os.path.join(folder, "byte_bpe_50k.tiktoken")))
+
+
+def with_tokens(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
+    """Ids and token counts of the documents, with the digests of ``encode_documents``."""
+    return encode_documents(docs, read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")))

@@ -21,7 +21,7 @@ from tillwright.llm.texts import ALPHANUMERIC, Hasher, per_text, runs, shingles,
 from tillwright.operators.dims import bounded_broadcast
 
 TRAIN_DOCS = 20_000        # of trusted and of unlabelled texts each
-BINS = 16                  # steps of each measure's weight
+BINS = 6                   # steps of each measure's weight
 STEPS, RATE, DECAY = 800, 0.2, 2e-4
 THRESHOLD = 0.3
 
@@ -144,13 +144,15 @@ def quality(model: QualityModel, text: Column) -> Column:
 
 
 def document_quality(spark: SparkSession, tables: str) -> DataFrame:
-    """Quality of every document, learned from four fifths of the labelled and of the unlabelled ones."""
+    """Quality of every document, learned from four fifths of them.
+
+    Their texts are the unlabelled ones, whether they have a label or not; those labelled good are the trusted ones.
+    """
     docs = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text")
     labels = spark.read.parquet(f"{tables}/labels.parquet").select("doc_id", "quality")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     learned = docs.where(~held_out)
     good = labels.where((F.col("quality") == 1) & ~held_out).select("doc_id")
-    model = fit_quality(learned.join(bounded_broadcast(good), "doc_id", "left_semi"),
-                        learned.join(bounded_broadcast(labels.select("doc_id")), "doc_id", "left_anti"))
+    model = fit_quality(learned.join(bounded_broadcast(good), "doc_id", "left_semi"), learned)
     scored = docs.select("doc_id", held_out.alias("held_out"), quality(model, F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
