@@ -16,8 +16,7 @@ import regex
 
 from tillwright.llm.texts import Hasher, slices, text_bytes
 
-MAX_CHUNKS = 2_000_000
-SLICE_BYTES = 4 << 20
+MAX_CHUNKS = 1_000_000
 LEADING_BITS = 20
 
 # White space, letters, and the marks that never share a piece with letters, all of ASCII.
@@ -62,21 +61,16 @@ class ChunkStore:
             short = short[self.keys[at[short]] < keys[short]]
         return at
 
-    def learn(self, parts: list[pa.Array]) -> None:
+    def learn(self, texts: pa.Array) -> None:
         """Encode the chunks of these texts that aren't known yet, all at once."""
-        chunks: dict[int, str] = {}
-        for texts in parts:
-            data, begin, end, keys, _ = _cut(texts)
-            new, first = np.unique(keys[self.keys[self._find(keys)] != keys], return_index=True)
-            if len(new):
-                where = np.flatnonzero(self.keys[self._find(keys)] != keys)[first]
-                raw = data.tobytes()
-                chunks.update({key: raw[a:b].decode() for key, a, b in
-                               zip(new.tolist(), begin[where].tolist(), end[where].tolist(), strict=True)
-                               if key not in chunks})
+        data, begin, end, keys, _ = _cut(texts)
+        new = np.flatnonzero(self.keys[self._find(keys)] != keys)
+        names, first = np.unique(keys[new], return_index=True)
+        raw, where = data.tobytes(), new[first]
+        chunks = [raw[a:b].decode() for a, b in zip(begin[where].tolist(), end[where].tolist(), strict=True)]
         if self.values is None or chunks:
-            made = self.encode(list(chunks.values()))
-            merged = np.concatenate([self.keys[:-1], np.fromiter(chunks, np.uint64, len(chunks))])
+            made = self.encode(chunks)
+            merged = np.concatenate([self.keys[:-1], names])
             order = np.argsort(merged, kind="stable")
             both = pa.concat_tables([self.values, made]) if self.values else made
             self._keep(merged[order], both.combine_chunks().take(pa.array(order)).combine_chunks())
@@ -84,11 +78,10 @@ class ChunkStore:
     def encode_all(self, texts: pa.Array) -> Iterator[tuple[int, pa.Array, pa.Table, np.ndarray]]:
         """Slices of an array of texts: where each starts, its texts, the encoded chunks of all of them in order, and
         the first chunk of each text (with the total as last entry)."""
-        if len(self.keys) > MAX_CHUNKS:
-            self._keep(self.keys[:0], None)
-        parts = list(slices(texts, SLICE_BYTES))
-        self.learn([part for _, part in parts])
-        for start, part in parts:
+        for start, part in slices(texts):
+            if len(self.keys) > MAX_CHUNKS:
+                self._keep(self.keys[:0], None)
+            self.learn(part)
             _, _, _, keys, first = _cut(part)
             yield start, part, self.values.take(pa.array(self._find(keys))).combine_chunks(), first
 
