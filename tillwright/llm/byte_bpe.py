@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwright.llm.pieces import ChunkStore, joined, splitter
-from tillwright.llm.texts import per_text
+from tillwright.llm.texts import per_text, small_batches
 
 LONG_PIECE = 64            # bytes
 
@@ -149,7 +149,7 @@ class Encoder:
         self.db.execute(f"CREATE OR REPLACE TEMP TABLE encoded AS {ENCODE_SQL}")
         if (sizes > LONG_PIECE).any():
             self.db.execute(f"INSERT INTO encoded {ENCODE_LONG_SQL}")
-        found = self.db.execute(DECODE_SQL).to_arrow_table()
+        found = self.db.sql(DECODE_SQL).to_arrow_table()
         return list(zip(found["ids"].to_pylist(), found["bytes"].to_pylist(), strict=True))
 
     def encode_chunks(self, chunks: list[str]) -> pa.Table:
@@ -181,7 +181,7 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary, doc_id: str = "doc
     Columns: ``doc_id``, ``n_tokens``, ``ids_sha256`` (of the decimal ids joined by one space) and
     ``decoded_sha256``. NULL counts as an empty text, which has no tokens.
     """
-    docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+    docs = small_batches(docs).select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunks = encoder(vocabulary, pattern).chunks

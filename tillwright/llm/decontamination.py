@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwright.llm.texts import ALPHANUMERIC, slices, staged, text_bytes
+from tillwright.llm.texts import ALPHANUMERIC, slices, small_batches, staged, text_bytes
 from tillwright.operators.dims import bounded_broadcast
 
 GRAM = 12                  # bytes of a q-gram: eight and four, read as whole numbers
@@ -150,7 +150,7 @@ def leaked_passages(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id
     benchmark is searched in blocks of a fixed size. Items of fewer than 12 letters, digits and spaces can't
     prove a leak and match nothing, nor do NULL and empty texts. Repeated rows are reported as often as they occur.
     """
-    docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+    docs = small_batches(docs).select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     items = benchmark.select(F.col(item_id).alias("item_id"), F.col(item_text).alias("text")).where("text IS NOT NULL")
     schema = (f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, "
               f"item_id {items.schema['item_id'].dataType.simpleString()}, start int, end int, edits int")

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwright.llm.texts import LETTER, per_text, runs, slices, text_bytes
+from tillwright.llm.texts import LETTER, per_text, runs, slices, small_batches, text_bytes
 
 TABLE_BITS = 17
 TRAIN_DOCS = 4000          # labelled documents learned from, for each language
@@ -57,7 +57,7 @@ def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang",
 
     Rows without text or language are left out; which rows are taken depends only on a hash of their text.
     """
-    rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")) \
+    rows = small_batches(labelled).select(F.col(text).alias("text"), F.col(lang).alias("lang")) \
         .where("text IS NOT NULL AND lang IS NOT NULL")
     sizes = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count("*").alias("n")).collect()}
     names = sorted(sizes)

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillwright.llm.texts import mix, per_text, shingles, slices, staged, words
+from tillwright.llm.texts import mix, per_text, shingles, slices, small_batches, staged, words
 from tillwright.operators.dims import bounded_broadcast
 
 WORDS = 5                  # of a shingle
@@ -200,7 +200,7 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     are like no other. Ids must be whole numbers; rows with a NULL id get a NULL group.
     """
     n_runs = runs_needed(similarity)
-    docs = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text"))
+    docs = small_batches(docs).select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text"))
     sketches = staged(_sketches(docs, n_runs * DEPTH, width), "shingle-sketches")
     firsts = sketches.where("size > 0").groupBy("low", "high").agg(F.min("id").alias("set_id"))
     known = staged(sketches.join(firsts, ["low", "high"], "left").select("id", "set_id", "size", "firsts"),

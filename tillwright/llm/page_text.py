@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
+from tillwright.llm.texts import small_batches
 from tillwright.llm.urls import url_host, url_path
 
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|textarea|title)\b.*?(?:</\1\s*>|\Z)"
@@ -115,7 +116,7 @@ def extract_text(pages: DataFrame, page_id: str = "page_id", url: str = "url", p
     the one before it on its host (the first of a host or range with the next). A page that is a whole copy of that
     one keeps its lines. NULL and empty pages have an empty text.
     """
-    rows = pages.select(F.col(page_id).alias("page_id"), F.col(url).alias("url"), F.col(page).alias("html"),
+    rows = small_batches(pages).select(F.col(page_id).alias("page_id"), F.col(url).alias("url"), F.col(page).alias("html"),
                         url_host(F.col(url)).alias("host"), url_path(F.col(url)).alias("path"))
 
     id_type = rows.schema["page_id"].dataType

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwright.llm.texts import ALPHANUMERIC, Hasher, per_text, runs, shingles, slices, text_bytes
+from tillwright.llm.texts import ALPHANUMERIC, Hasher, per_text, runs, shingles, slices, small_batches, text_bytes
 from tillwright.operators.dims import bounded_broadcast
 
 TRAIN_DOCS = 20_000        # of trusted and of unlabelled texts each
@@ -117,7 +117,7 @@ def fit_from_measures(good: np.ndarray, mixed: np.ndarray) -> QualityModel:
 def fit_quality(good: DataFrame, mixed: DataFrame, text: str = "text", train_docs: int = TRAIN_DOCS) -> QualityModel:
     """Learn from about ``train_docs`` whole texts each of trusted good and of unlabelled documents."""
     def measured(docs: DataFrame) -> np.ndarray:
-        rows = docs.select(F.col(text).alias("text")).where("text IS NOT NULL")
+        rows = small_batches(docs).select(F.col(text).alias("text")).where("text IS NOT NULL")
         share = min(1.0, train_docs / max(1, rows.count()))
 
         def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

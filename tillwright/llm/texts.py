@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from tillwright.session import new_work_dir
 
 SLICE_BYTES = 1 << 20
+BATCH_BYTES = 4 << 20
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -27,6 +28,12 @@ LETTER = np.array([chr(b).isalpha() or b > 127 for b in range(256)])
 ALPHANUMERIC = np.array([chr(b).isalnum() or b > 127 for b in range(256)])
 
 
+def small_batches(df: DataFrame) -> DataFrame:
+    """``df``, with its session set to hand rows to Python in batches of a few megabytes, however long their texts."""
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+    return df
+
+
 def staged(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` to the shared work folder and read it back, which cuts its lineage."""
     path = new_work_dir(df.sparkSession, purpose)
@@ -65,7 +72,7 @@ def powers(base: int, n: int) -> np.ndarray:
         factors = np.full(max(n, SLICE_BYTES + 1), base, np.uint64)
         factors[0] = 1
         known = factors.cumprod(dtype=np.uint64)
-        if n <= 8 * SLICE_BYTES:
+        if n <= 2 * SLICE_BYTES:
             _powers[base] = known
     return known[:n]
 

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwright.llm.texts import ALPHANUMERIC, Hasher, runs, slices, staged, text_bytes
+from tillwright.llm.texts import ALPHANUMERIC, Hasher, runs, slices, small_batches, staged, text_bytes
 
 TRAIN_DOCS = 20_000        # labelled documents learned from
 MAX_FEATURES = 20_000      # words and word beginnings that get a weight
@@ -121,7 +121,7 @@ def fit_severity(labelled: DataFrame, text: str = "text", toxic: str = "toxic",
     ``toxic`` is a grade from 0. Where labels only say toxic or not, toxic texts with at least the median
     number of different toxic features count as severe. Rows without text or label are left out.
     """
-    rows = labelled.select(F.col(text).alias("text"), F.col(toxic).cast("int").alias("grade")) \
+    rows = small_batches(labelled).select(F.col(text).alias("text"), F.col(toxic).cast("int").alias("grade")) \
         .where("text IS NOT NULL AND grade IS NOT NULL")
     share = min(1.0, train_docs / max(1, rows.count()))
     rows = staged(rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000), "severity-sample")
