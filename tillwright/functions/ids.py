@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwright.session import new_work_dir
+
 
 def uniform_draw(seed, *keys) -> Column:
     """A value in [0, 1) from the MD5 of the seed and the keys."""
@@ -28,6 +30,19 @@ def assign_ids(df: DataFrame, columns, name: str = "id") -> DataFrame:
     return df.withColumn(name, stable_id(*columns))
 
 
+def stored_ranges(df: DataFrame, order_cols, partitions: int | None = None) -> DataFrame:
+    """``df`` with the number of each row's range in the given order, as ``_part``.
+
+    The rows are written to the work folder once: Spark samples new range limits
+    each time it partitions rows, so what is derived from the ranges must share them.
+    """
+    spark = df.sparkSession
+    path = new_work_dir(spark, "ordered-ranges")
+    df.repartitionByRange(partitions or spark.sparkContext.defaultParallelism, *order_cols) \
+        .withColumn("_part", F.spark_partition_id()).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def consecutive_ids(df: DataFrame, order_cols, start: Column | int, name: str = "id",
                     partitions: int | None = None) -> DataFrame:
     """Number rows ``start, start + 1, ...`` in the order of ``order_cols``.
@@ -37,8 +52,7 @@ def consecutive_ids(df: DataFrame, order_cols, start: Column | int, name: str =
     rows into one task; only one small count per range is combined.
     """
     order_cols = list(order_cols)
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    ranged = df.repartitionByRange(n, *order_cols).withColumn("_part", F.spark_partition_id())
+    ranged = stored_ranges(df, order_cols, partitions)
     local = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order_cols)))
     sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))

@@ -97,14 +97,18 @@ def store_daily_sales(scans: DataFrame, stores: DataFrame, catalog: DataFrame) -
                  total(line_amount("unit_qty", "item_price", "decimal(21,2)")).alias("net_sales")))
 
 
+NO_REGION = "no region"
+
+
 def sales_pivot(monthly: DataFrame, regions=None) -> DataFrame:
     """One row per category and one catalog-price sales column per region.
 
     Naming ``regions`` fixes the output columns and spares Spark the pass
-    that finds the distinct values.
+    that finds the distinct values.  Sales of stores without a region have
+    the last column, ``no region``.
     """
-    grouped = monthly.groupBy("category_name")
-    pivoted = grouped.pivot("region", list(regions)) if regions is not None else grouped.pivot("region")
+    grouped = monthly.withColumn("region", F.coalesce("region", F.lit(NO_REGION))).groupBy("category_name")
+    pivoted = grouped.pivot("region", [*regions, NO_REGION]) if regions is not None else grouped.pivot("region")
     return pivoted.agg(total("net_sales"))
 
 
@@ -400,10 +404,11 @@ WHERE row_status = 'D' OR period_start = date_trunc('day', TIMESTAMP '{{as_of}}'
 SALES_PIVOT_SQL = f"""
 WITH {CURRENT_VALID_SCANS_CTE}
 SELECT category_name,
-""" + ",\n".join(
-    f"       CAST(sum(CAST(unit_qty * item_price AS DECIMAL(10,2))) FILTER (WHERE region = '{r}') AS DECIMAL(20,2)) AS \"{r}\""
-    for r in ["EST (GMT-05)", "CST (GMT-06)", "MST (GMT-07)", "PST (GMT-08)", "AKST (GMT-09)", "HST (GMT-10)"]
+""" + "".join(
+    f"       CAST(sum(CAST(unit_qty * item_price AS DECIMAL(10,2))) FILTER (WHERE region = '{r}') AS DECIMAL(20,2)) AS \"{r}\",\n"
+    for r in ["AKST (GMT-09)", "CST (GMT-06)", "EST (GMT-05)", "HST (GMT-10)", "MST (GMT-07)", "PST (GMT-08)"]
 ) + """
+       CAST(sum(CAST(unit_qty * item_price AS DECIMAL(10,2))) FILTER (WHERE region IS NULL) AS DECIMAL(20,2)) AS "no region"
 FROM lines GROUP BY category_name
 """
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillwright.functions.ids import uniform_draw
+from tillwright.functions.ids import stored_ranges, uniform_draw
 from tillwright.operators.dims import bounded_broadcast
 
 
@@ -44,8 +44,7 @@ def weighted_sample(spark: SparkSession, df: DataFrame, key: str, weight: str, n
     w = F.col(weight).cast("long")
     rows = df.select(F.col(key).alias("_key"), w.alias("_w")).where(F.col("_w") > 0)
     # Running weight in key order: range-partitioned sums plus the totals of earlier ranges.
-    parts = spark.sparkContext.defaultParallelism
-    ranged = rows.repartitionByRange(parts, "_key").withColumn("_part", F.spark_partition_id())
+    ranged = stored_ranges(rows, ["_key"])
     local = ranged.withColumn("_cum", F.sum("_w").over(
         Window.partitionBy("_part").orderBy("_key").rowsBetween(Window.unboundedPreceding, 0)))
     sizes = ranged.groupBy("_part").agg(F.sum("_w").alias("_s"))

@@ -25,8 +25,6 @@ from tillwright.session import new_work_dir
 
 # Sampled rows per segment used to place the cut points.
 SAMPLE_PER_SEGMENT = 64
-# Upper bound on boundary passes; each pass settles at least one more segment.
-MAX_PASSES = 10_000
 
 
 def _order_key(period: bool) -> Column:
@@ -55,7 +53,7 @@ def _segment_of(key: Column, cuts: list, schema: T.StructType) -> Column:
 
 
 def _state(row) -> tuple:
-    return (row["qty_in_stock"], row["qty_on_order"], row["seq"])
+    return (row["qty_in_stock"], row["qty_on_order"])
 
 
 def replay_segmented(rows: DataFrame, period: str | None = None, segments: int | None = None) -> DataFrame:
@@ -103,18 +101,23 @@ def replay_segmented(rows: DataFrame, period: str | None = None, segments: int |
         return first.where(F.col("_summary").isNull()).select(*inv.REPLAY_SCHEMA.names)
 
     finals = {(r["_part"], r["store_id"], r["item_id"]): _state(r) for r in summaries}
+    # A segment's scans are numbered on from all segments of its key before it.
+    sizes = {(r["_part"], r["store_id"], r["item_id"]): r["_rows"] for r in summaries}
+    before = {}
+    for seg, prev in links.items():
+        before[seg] = before.get(prev, 0) + sizes[prev]
     continued = spark.createDataFrame([(p, s, i) for p, s, i in links],
                                       "_part int, store_id long, item_id long")
     hot = parted.join(F.broadcast(continued), ["_part", *inv.KEY], "left_semi")
-    for _ in range(MAX_PASSES):
-        starts = {seg: finals[prev] for seg, prev in links.items()}
+    while True:  # each pass settles at least one more segment
+        starts = {seg: (*finals[prev], before[seg]) for seg, prev in links.items()}
         redo = run(hot, starts, False).where(F.col("_summary").isNotNull()).collect()
         new = {(r["_part"], r["store_id"], r["item_id"]): _state(r) for r in redo}
         changed = any(finals.get(k) != v for k, v in new.items())
         finals.update(new)
         if not changed:
             break
-    starts = {seg: finals[prev] for seg, prev in links.items()}
+    starts = {seg: (*finals[prev], before[seg]) for seg, prev in links.items()}
     fixed_path = new_work_dir(spark, "ledger-fixed")
     run(hot, starts, True).where(F.col("_summary").isNull()).write.mode("overwrite").parquet(fixed_path)
     prepared.unpersist()

@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwright import schemas
 from tillwright.operators import inventory as inv
-from tillwright.operators.changes import merge_upsert
 from tillwright.operators.dims import bounded_broadcast
 from tillwright.plans import replenishment
-from tillwright.plans.tables import current_version, read_current, store_version, table_in
+from tillwright.plans.tables import read_current, read_stored, store_version, table_in
 from tillwright.session import new_work_dir
 from tillwright.sources.lake import read_table
 
@@ -39,20 +38,18 @@ def tombstone_transfers(spark: SparkSession, root: str, as_of: str = TOMBSTONE_A
     """
     warehouse = warehouse or new_work_dir(spark, "warehouse")
     path = table_in(warehouse, "inventory", "inventory_trx")
-    ledger = (read_current(spark, path, schemas.INVENTORY_TRX) if current_version(spark, path)
-              else read_table(spark, root, "inventory_trx"))
+    ledger = read_stored(spark, path, read_table(spark, root, "inventory_trx"))
     markers = inv.tombstone_transfers(ledger, as_of, fraction)
     store_version(ledger.unionByName(markers), path, schemas.INVENTORY_TRX)
     return markers
 
 
 def current_counts_snapshot(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
-    """Upsert the latest count per store and item into the stored counts table."""
+    """Upsert the latest count per store and item into the stored counts table; an older count never replaces a newer one."""
     warehouse = warehouse or new_work_dir(spark, "warehouse")
     path = table_in(warehouse, "inventory", "inventory_counts")
-    latest = inv.current_count_table(read_table(spark, root, "inventory_counts"))
-    merged = merge_upsert(read_current(spark, path, schemas.INVENTORY_COUNTS), latest, inv.KEY)
-    return store_version(merged, path, schemas.INVENTORY_COUNTS)
+    counts = read_current(spark, path, schemas.INVENTORY_COUNTS).unionByName(read_table(spark, root, "inventory_counts"))
+    return store_version(inv.current_count_table(counts), path, schemas.INVENTORY_COUNTS)
 
 
 def inventory_reconciliation(spark: SparkSession, root: str) -> DataFrame:
@@ -61,23 +58,29 @@ def inventory_reconciliation(spark: SparkSession, root: str) -> DataFrame:
                               bounded_broadcast(read_table(spark, root, "item_master")))
 
 
+def _stored(spark: SparkSession, root: str, warehouse: str):
+    """Reader of the inventory tables as the warehouse has them, or as landed while it has none."""
+    return lambda name: read_stored(spark, table_in(warehouse, "inventory", name), read_table(spark, root, name))
+
+
 def reorder_requests(spark: SparkSession, root: str, as_of: str = TOMBSTONE_AS_OF,
                      warehouse: str | None = None) -> DataFrame:
     """Raise requests for keys below their lot; store the requests, Order entries and counts."""
     warehouse = warehouse or new_work_dir(spark, "warehouse")
+    stored = _stored(spark, root, warehouse)
     return replenishment.raise_requests(
-        spark, read_table(spark, root, "inventory_counts"),
-        bounded_broadcast(read_table(spark, root, "item_master")),
-        read_table(spark, root, "restock_requests"), read_table(spark, root, "inventory_trx"), warehouse, as_of)
+        spark, stored("inventory_counts"), bounded_broadcast(read_table(spark, root, "item_master")),
+        stored("restock_requests"), stored("inventory_trx"), warehouse, as_of)
 
 
 def fulfil_restocks(spark: SparkSession, root: str, due_before: str = DUE_BEFORE,
                     warehouse: str | None = None) -> DataFrame:
     """Deliver due requests; store the Restock entries, the open requests and the counts."""
     warehouse = warehouse or new_work_dir(spark, "warehouse")
+    stored = _stored(spark, root, warehouse)
     return replenishment.deliver_requests(
-        spark, read_table(spark, root, "restock_requests"), read_table(spark, root, "inventory_counts"),
-        read_table(spark, root, "inventory_trx"), warehouse, due_before, due_before)
+        spark, stored("restock_requests"), stored("inventory_counts"), stored("inventory_trx"),
+        warehouse, due_before, due_before)
 
 
 # DuckDB statements of the same results, used by the tests as independent checks.

@@ -8,7 +8,7 @@ from tillwright.operators import forecast, promotions, sampling
 from tillwright.operators.dims import bounded_broadcast
 from tillwright import schemas
 from tillwright.plans.inputs import sales_inputs
-from tillwright.plans.tables import store_version, table_in
+from tillwright.plans.tables import read_stored, store_version, table_in
 from tillwright.session import new_work_dir
 from tillwright.sources.lake import read_table
 
@@ -27,10 +27,11 @@ def apply_promotions(spark: SparkSession, root: str) -> DataFrame:
 def promotion_conversions(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Recount the lines each promotion wins and store the promotions with the fresh counters."""
     warehouse = warehouse or new_work_dir(spark, "warehouse")
-    promos = read_table(spark, root, "promotions")
-    counts = promotions.promotion_conversions(apply_promotions(spark, root), promos)
-    stored = store_version(promotions.refresh_conversions(promos, counts),
-                           table_in(warehouse, "offers", "promotions"), schemas.PROMOTIONS)
+    path = table_in(warehouse, "offers", "promotions")
+    promos = read_stored(spark, path, read_table(spark, root, "promotions"))
+    t = sales_inputs(spark, root)
+    counts = promotions.promotion_conversions(promotions.priced_lines(t.scans, t.stores, t.items, promos), promos)
+    stored = store_version(promotions.refresh_conversions(promos, counts), path, schemas.PROMOTIONS)
     return stored.select("promotion_id", "conversions")
 
 
@@ -38,9 +39,10 @@ def seed_promotions(spark: SparkSession, root: str, as_of: str = SEED_AS_OF, see
                     fraction: float = 0.3, warehouse: str | None = None) -> DataFrame:
     """Append seeded week-long offers to the promotions table and return the stored table."""
     warehouse = warehouse or new_work_dir(spark, "warehouse")
-    table = promotions.seed_promotions(read_table(spark, root, "item_categories"),
-                                       read_table(spark, root, "promotions"), as_of, seed, fraction)
-    return store_version(table, table_in(warehouse, "offers", "promotions"), schemas.PROMOTIONS)
+    path = table_in(warehouse, "offers", "promotions")
+    promos = read_stored(spark, path, read_table(spark, root, "promotions"))
+    table = promotions.seed_promotions(read_table(spark, root, "item_categories"), promos, as_of, seed, fraction)
+    return store_version(table, path, schemas.PROMOTIONS)
 
 
 def sample_items(spark: SparkSession, root: str, n: int = SAMPLE_SIZE, seed=SEED,

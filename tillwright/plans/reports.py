@@ -65,13 +65,10 @@ def silver_region_category_sales(spark: SparkSession, root: str) -> DataFrame:
     return reports.region_category_sales(monthly_sales(spark, root))
 
 
-# Region columns of the pivoted report: the six store timezone labels.
-PIVOT_REGIONS = ["EST (GMT-05)", "CST (GMT-06)", "MST (GMT-07)", "PST (GMT-08)", "AKST (GMT-09)", "HST (GMT-10)"]
-
-
-def region_category_pivot(spark: SparkSession, root: str, regions=None) -> DataFrame:
-    """Catalog-price sales with one row per category and one column per region."""
-    return reports.sales_pivot(monthly_sales(spark, root), regions or PIVOT_REGIONS)
+def region_category_pivot(spark: SparkSession, root: str) -> DataFrame:
+    """Catalog-price sales with one row per category and one column per timezone label of the stores."""
+    labels = read_table(spark, root, "stores").select("timezone").where("timezone IS NOT NULL").distinct()
+    return reports.sales_pivot(monthly_sales(spark, root), sorted(r[0] for r in labels.collect()))
 
 
 def silver_top_month_categories(spark: SparkSession, root: str, per_month: bool = False) -> DataFrame:

@@ -57,6 +57,11 @@ def read_current(spark: SparkSession, table_path: str, schema: T.StructType) ->
     return spark.read.schema(schema).parquet(version_path(table_path, v)).select(*schema.names)
 
 
+def read_stored(spark: SparkSession, table_path: str, landed: DataFrame) -> DataFrame:
+    """The newest complete version, or the ``landed`` rows while nothing is stored yet."""
+    return read_current(spark, table_path, landed.schema) if current_version(spark, table_path) else landed
+
+
 def write_next(df: DataFrame, table_path: str, partition_by=None) -> str:
     """Write ``df`` as the next version of the table and return its folder."""
     spark = df.sparkSession

@@ -230,7 +230,7 @@ def _window_state(lateness_ms: int):
 
 
 def windowed_sales(scans_stream: DataFrame, stores: DataFrame, out: str, checkpoint: str,
-                   size_minutes: int = 5, lateness_minutes: int = 10,
+                   size_minutes: int = 5, lateness_minutes: int = 10, arrival_delay: str = "1 minute",
                    trigger: dict | None = None) -> StreamingQuery:
     """Five-minute unit totals per store and item from raw scans, each emitted once.
 
@@ -238,12 +238,13 @@ def windowed_sales(scans_stream: DataFrame, stores: DataFrame, out: str, checkpo
     store's offset).  A row counts if it arrives no later than
     ``lateness_minutes`` after its window ends; the watermark follows arrival
     time, so a window is emitted exactly once when the feed passes that
-    point, and its state is dropped.
+    point, and its state is dropped.  Rows may come out of arrival order by
+    up to ``arrival_delay``, which also delays each window by as much.
     """
     trigger = trigger or {"processingTime": "0 seconds"}
     st = stores.select("store_id", offset_hours("timezone").alias("_off")).where(F.col("_off").isNotNull())
     size = size_minutes * 60
-    rows = (scans_stream.withWatermark("arrival_ts", "0 seconds")
+    rows = (scans_stream.withWatermark("arrival_ts", arrival_delay)
             .withColumn("_local", local_time("scan_datetime")).where(F.col("_local").isNotNull())
             .join(F.broadcast(st), "store_id")
             .withColumn("_utc", F.unix_seconds(F.col("_local").cast("timestamp")) - F.col("_off") * 3600)

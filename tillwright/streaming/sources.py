@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Records taken per micro-batch, matching the store consumers' poll size.
-MAX_RECORDS_PER_TRIGGER = 2500
 
 
 def read_scan_stream(spark: SparkSession, fmt: str = "kafka", path: str | None = None,
@@ -16,15 +15,14 @@ def read_scan_stream(spark: SparkSession, fmt: str = "kafka", path: str | None =
     """Subscribe to the scan topic and return a stream with a text ``value`` column.
 
     With Kafka the subscription starts at the latest offset when the
-    checkpoint holds none and reads at most 2,500 records per trigger; with a
-    text folder each line is one message and new files are picked up once.
+    checkpoint holds none; ``maxOffsetsPerTrigger`` in ``options`` bounds a
+    trigger's records.  With a text folder each line is one message and new files are picked up once.
     """
     opts = dict(options or {})
     reader = spark.readStream.format(fmt)
     if fmt == "kafka":
         opts.setdefault("subscribe", "retail_scans")
         opts.setdefault("startingOffsets", "latest")
-        opts.setdefault("maxOffsetsPerTrigger", str(MAX_RECORDS_PER_TRIGGER))
         stream = reader.options(**opts).load()
         return stream.select(F.col("offset").alias("msg_offset"), "topic",
                              F.col("partition").alias("topic_partition"), F.col("timestamp").alias("msg_ts"),
