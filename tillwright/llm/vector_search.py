@@ -44,7 +44,7 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
 def nearest_in_sample(vectors: np.ndarray, queries: np.ndarray, n: int) -> np.ndarray:
     """Places of the ``n`` vectors of largest inner product with each vector named by ``queries``, not itself."""
     found = []
-    for part in np.array_split(queries, len(queries) // 500 + 1):
+    for part in np.array_split(queries, len(queries) // 50 + 1):
         products = vectors[part] @ vectors.T
         products[np.arange(len(part)), part] = -np.inf
         found.append(np.argpartition(-products, n - 1, axis=1)[:, :n])
