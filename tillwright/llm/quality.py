@@ -97,6 +97,8 @@ def estimate_prior(good: np.ndarray, mixed: np.ndarray) -> float:
 
 def fit_from_measures(good: np.ndarray, mixed: np.ndarray) -> QualityModel:
     both = np.vstack([good, mixed])
+    if not len(both):  # nothing to learn from: every text scores one half
+        return QualityModel(np.zeros((both.shape[1], BINS - 1)), np.zeros((both.shape[1], BINS)), 0.0, 0.5)
     edges = np.quantile(both, np.linspace(0, 1, BINS + 1)[1:-1], axis=0).T
     good, mixed = bins(edges, good), bins(edges, mixed)
     n, m = max(len(good), 1), max(len(mixed), 1)

@@ -2,7 +2,8 @@
 
 Hosts whose pages the rules allow are trusted and hand trust on along links; hosts whose pages they block are
 distrusted, and distrust runs against the links, from a bad host to those that link to it. Both are personalised
-PageRanks over the same edges. A host is blocked if its distrust exceeds its trust by more than what an average host has.
+PageRanks over the same edges. A host is blocked if its distrust exceeds its trust by more than half of what an
+average host has.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ ALLOW, BLOCK = "allow", "block"
 DAMPING = 0.75             # share of its standing that a host hands on
 ROUNDS = 12                # leaves out less than 0.75 ** 12, about 3 %, of all standing
 STAGED_ROUNDS = 4          # rounds between two written tables
-MAX_DISTRUST = 1.0         # distrust less trust above which a host is blocked, in average hosts' shares
+MAX_DISTRUST = 0.5         # distrust less trust above which a host is blocked, in average hosts' shares
 
 # Host of each link that names one, with or without a scheme.
 LINKED_HOST = r"""(?i)<a\s[^<>]*?href\s*=\s*["']?\s*(?:https?:)?//([^"'\s<>/?#]+)"""
