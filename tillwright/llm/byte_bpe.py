@@ -209,5 +209,5 @@ def document_tokens(spark: SparkSession, tables: str, tokenizers: str | None = N
 
 
 def with_tokens(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Ids and token counts of the documents, with the digests of ``encode_documents``."""
+    """Token counts of the documents, with digests of their ids and of what these decode to."""
     return encode_documents(docs, read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")))
