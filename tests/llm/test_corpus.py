@@ -18,8 +18,9 @@ from tillwright.llm import (byte_bpe, decontamination, language, near_duplicates
 
 WORDS = "river stone carries morning light over quiet hills while small boats drift under old bridges near town".split()
 
-# Texts made up for the tests: none, empty, no words, other scripts, repeats and a long one.
+# Texts made up for the tests: none, empty, no words, other scripts, blank lines, repeats and a long one.
 ODD_TEXTS = [None, "", " \n\t", "!!! ...", "one", "naïve café — 東京 ١٢٣ 🙂‍↔️ end", "a" * 5000, "it's I'LL 12.5%  \r\n x",
+             "One.\n\nTwo", "One\n\n\ntwo \n\n\n\n(three)\n\n", "One\t\n \n\ttwo",
              " ".join(WORDS), " ".join(WORDS), " ".join(WORDS * 3000)]
 
 

@@ -1,8 +1,8 @@
 """Fast exact tokenizing of many texts, from chunks that are encoded once.
 
-Some places always lie between two pieces, for every split pattern used here: where white space begins, after a line
-break or tab, and between a letter and a punctuation mark other than an apostrophe. So texts are cut there, each
-distinct chunk is encoded once, and texts are put together from the results.
+Some places always lie between two pieces, for every split pattern used here: where white space begins, before and
+after a line break or tab that ends it, and between a letter and a punctuation mark other than an apostrophe. So texts
+are cut there, each distinct chunk is encoded once, and texts are put together from the results.
 """
 
 from __future__ import annotations
@@ -94,8 +94,10 @@ def _cut(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarra
     for lead in np.flatnonzero((data == 0xC2) | ((data >= 0xE1) & (data <= 0xE3))):  # perhaps other white space
         solid[lead:lead + 3] = False
     cut = np.zeros(len(data) + 1, bool)
-    cut[1:-1] = (solid[:-1] & space[1:]) | (space[:-1] & (data[:-1] != 32) & solid[1:]) \
-        | (letter[:-1] & mark[1:]) | (mark[:-1] & letter[1:])
+    last = space[:-1] & (data[:-1] != 32) & solid[1:]  # of white space before a word, a piece of its own
+    last[starts[(starts > 0) & (starts < len(data))] - 1] = False  # at a text's end it belongs to the rest
+    cut[1:-1] = (solid[:-1] & space[1:]) | last | (letter[:-1] & mark[1:]) | (mark[:-1] & letter[1:])
+    cut[:-2] |= last
     cut[starts] = True
     begin = np.flatnonzero(cut[:-1])
     end = np.append(begin[1:], len(data))[:len(begin)]
