@@ -170,6 +170,22 @@ def test_page_text_with_and_without_article(spark):
         1: "Title Fish & chips now", 2: "First story", 3: "Second story", 4: "", 5: ""}
 
 
+@pytest.mark.parametrize("page", [
+    '<article><p class="notice">Cookies<p>Story</p><p>goes on</p></article>',
+    '<article><p class="notice">Cookies<div>Story</div><p>goes on</p></article>',
+    '<ul><li class="share">Share<li>Story</ul><p>goes on</p>',
+    '<ul><li class="share">Share <ul><li>by mail<li>by post</ul></ul><p>Story</p><p>goes on</p>',
+    '<div><div class="ad">Buy <p>this</div></div><p>Story</p><p>goes on</p>',
+    '<section><div class="ad">Buy</section><article>Story <p>goes on</article>',
+    '<p><span class="ad">Buy <b>this</b></p><p>Story</p><p>goes on</p>',
+    '<table><tr><td class="menu">Home<td>Story<tr><td>goes on</table>',
+    '<html><head><title>Title</title><meta charset="utf-8"><body><p>Story<p>goes on',
+    '<nav><div><nav>Home</nav></div>Shop</nav>Story<br>goes on',
+])
+def test_frame_ends_without_its_end_tag(page):
+    assert " ".join(text for _, text in page_text.text_lines(page)) == "Story goes on"
+
+
 def test_addresses_are_judged_by_longest_rule_then_links(spark):
     link = '<a class="x" href="http://{}/">see</a>'
     pages = [(1, "http://WWW.Example.com/en/1", ""), (2, "https://a.example.com/en/1?x", ""), (3, "http://shop.com/x", ""),

@@ -33,12 +33,44 @@ INLINE_TAGS = frozenset("""a abbr b bdi bdo cite code data del dfn em font i ins
     time tt u var wbr""".split())
 EMPTY_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 
+# Elements whose end tag may be missing: for each start tag, those that it ends, and those that it doesn't look past.
+_WALLS = frozenset(["button", "object", "table"])
+_LISTS = _WALLS | frozenset(["dl", "menu", "ol", "ul"])
+_CELLS = frozenset(["caption", "colgroup", "td", "th"])
+_ROWS = _CELLS | {"tr"}
+ENDED_BY_START = {
+    **dict.fromkeys("""address article aside blockquote center details dialog dir div dl fieldset figcaption figure footer form
+        h1 h2 h3 h4 h5 h6 header hgroup hr main menu nav ol p pre search section summary table ul""".split(),
+                    (frozenset(["p"]), _WALLS)),
+    "li": (frozenset(["li", "p"]), _LISTS),
+    **dict.fromkeys(["dd", "dt"], (frozenset(["dd", "dt", "p"]), _LISTS)),
+    **dict.fromkeys(["td", "th"], (_CELLS, frozenset(["table"]))),
+    "tr": (_ROWS, frozenset(["table"])),
+    **dict.fromkeys(["tbody", "tfoot", "thead"], (_ROWS | {"tbody", "tfoot", "thead"}, frozenset(["table"]))),
+}
+
+
+def _end(tags: list[str], ended: frozenset[str], walls: frozenset[str]) -> bool:
+    """End the innermost open element that ``ended`` names with all that it holds, unless a wall lies between."""
+    if not ended.isdisjoint(tags):
+        for k in range(len(tags) - 1, -1, -1):
+            if tags[k] in ended:
+                del tags[k:]
+                return True
+            if tags[k] in walls:
+                break
+    return False
+
 
 def text_lines(page: str) -> list[tuple[bool, str]]:
-    """Lines of a page outside its frame, and whether each lies in a marked article."""
+    """Lines of a page outside its frame, and whether each lies in a marked article.
+
+    An element of the frame ends with its end tag, with the element that holds it, or at a start tag that implies its end.
+    """
     lines: list[tuple[bool, str]] = []
     line: list[str] = []
-    frame, depth, main = "", 0, 0
+    tags: list[str] = []  # open elements, the innermost last
+    frame, main = -1, 0   # place of the open element that is left out
 
     def close() -> None:
         if text := " ".join(html.unescape("".join(line)).split()):
@@ -48,14 +80,26 @@ def text_lines(page: str) -> list[tuple[bool, str]]:
     for token in _TOKEN.finditer(page):
         tag = token[3]
         if tag is None:
-            if not frame and token[1] is None and not token[0].startswith(("<!", "<?")):
-                line.append(token[0])
+            if token[1] is None and not token[0].startswith(("<!", "<?")):
+                if tags and tags[-1] == "head" and token[0].strip():
+                    tags.pop()
+                    frame = -1
+                if frame < 0:
+                    line.append(token[0])
             continue
         tag = tag.lower()
-        if frame:
-            if tag == frame:
-                depth += -1 if token[2] else 1
-                frame = frame if depth else ""
+        if token[2]:
+            _end(tags, frozenset([tag]), frozenset(tags) - INLINE_TAGS if tag in INLINE_TAGS else frozenset())
+        else:
+            if tags and tags[-1] == "head" and tag not in EMPTY_TAGS:
+                tags.pop()
+            while tag in ENDED_BY_START and _end(tags, *ENDED_BY_START[tag]):
+                pass
+        if frame >= len(tags):
+            frame = -1
+        if not token[2] and tag not in EMPTY_TAGS:
+            tags.append(tag)
+        if frame >= 0:
             continue
         if tag in INLINE_TAGS and not _NAMES.search(token[4]):
             continue
@@ -63,7 +107,7 @@ def text_lines(page: str) -> list[tuple[bool, str]]:
         if not token[2] and tag not in EMPTY_TAGS and tag not in ("body", "html") \
                 and (tag in FRAME_TAGS or (tag not in MAIN_TAGS and named & FRAME_NAMES)):
             close()
-            frame, depth = tag, 1
+            frame = len(tags) - 1
         elif tag not in INLINE_TAGS:
             close()
             if tag in MAIN_TAGS:
