@@ -160,6 +160,13 @@ def test_mixed_languages_are_all_found(spark):
     assert set(language.predict_language(mixed, model).first().lang_set) == {"en", "de"}
 
 
+def test_words_of_no_language_get_the_likeliest(spark):
+    model = language.fit_languages(spark.read.parquet(f"{data_root('sf0.01')}/documents.parquet"))
+    codes = spark.createDataFrame([("xwjñxj kkqñxw kjxñqj vxqxv",)], "text string")  # made up for the test
+    found = language.predict_language(codes, model).first()
+    assert (found.lang_pred, found.score, found.lang_set) == ("es", 0.0, [])
+
+
 def test_page_text_with_and_without_article(spark):
     article = "<nav>Menu</nav><article><h1>Title</h1><p>Fish &amp; <b>chips</b>\n now</p></article><footer>end</footer>"
     frame = "<p>Welcome to the site</p><p>{}</p><p>All rights reserved</p>"

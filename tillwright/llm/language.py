@@ -101,16 +101,20 @@ def _mixture(likelihood: np.ndarray, counts: np.ndarray, shares: np.ndarray) ->
     return shares
 
 
-def language_shares(model: LanguageModel, texts: pa.Array) -> np.ndarray:
-    """Share of each language, and last of the background, in each text; zeros for texts without letters."""
+def language_shares(model: LanguageModel, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Share of each language, and last of the background, in each text, and the place of its likeliest language.
+
+    All are zeros for texts without letters.
+    """
     grams, lengths, counts = _trigrams(texts)
     width = len(model.languages) + 1
-    out = np.zeros((len(counts), width))
+    out, likeliest = np.zeros((len(counts), width)), np.zeros(len(counts), int)
     has = np.flatnonzero(counts)
     if not len(has):
-        return out
+        return out, likeliest
     counts = counts[has]
     evidence = per_text(np.add, model.table[grams], lengths) / np.float32(OVERLAP)
+    likeliest[has] = per_text(np.add, evidence, counts)[:, :max(width - 1, 1)].argmax(axis=1)
     top = evidence.max(axis=1, keepdims=True)
     likelihood = np.exp(np.maximum(evidence - top, -30))
     shares = _mixture(likelihood, counts, np.full((len(has), width), 1 / width, np.float32))
@@ -136,28 +140,30 @@ def language_shares(model: LanguageModel, texts: pa.Array) -> np.ndarray:
         words_of = np.isin(owner, mixed)
         kept[mixed] = _mixture(likelihood[words_of], counts[mixed], kept[mixed])
     out[has] = kept
-    return out
+    return out, likeliest
 
 
 def detect_languages(model: LanguageModel, text: Column) -> Column:
-    """Struct of the languages found in a text, largest share first, and their shares.
+    """Struct of the languages found in a text, largest share first, their shares, and the likeliest learned language.
 
     Both arrays are empty for NULL, for empty texts, for texts without letters, and where only the
     background explains the text.
     """
     names = np.array([*model.languages, ""], dtype=object)
 
-    @F.arrow_udf("struct<languages: array<string>, shares: array<double>>")
+    @F.arrow_udf("struct<languages: array<string>, shares: array<double>, likeliest: string>")
     def detect(texts: pa.Array) -> pa.Array:
-        found = [language_shares(model, part)[:, :-1] for _, part in slices(texts)]
-        shares = np.vstack(found) if found else np.zeros((0, len(names) - 1))
+        found = [language_shares(model, part) for _, part in slices(texts)]
+        shares = np.vstack([np.zeros((0, len(names) - 1)), *(own[:, :-1] for own, _ in found)])
+        likeliest = np.concatenate([np.zeros(0, int), *(own for _, own in found)])
         order = np.argsort(-shares, axis=1, kind="stable")
         ranked = np.take_along_axis(shares, order, axis=1)
         present = ranked > 0
         offsets = pa.array(np.concatenate([[0], np.cumsum(present.sum(axis=1))]), pa.int32())
         return pa.StructArray.from_arrays(
             [pa.ListArray.from_arrays(offsets, pa.array(names[order[present]], pa.string())),
-             pa.ListArray.from_arrays(offsets, pa.array(ranked[present], pa.float64()))], ["languages", "shares"])
+             pa.ListArray.from_arrays(offsets, pa.array(ranked[present], pa.float64())),
+             pa.array(names[likeliest], pa.string())], ["languages", "shares", "likeliest"])
 
     return detect(text)
 
@@ -168,7 +174,7 @@ def predict_language(docs: DataFrame, model: LanguageModel, text: str = "text")
     A text without letters is ``und`` with score 0. A text in none of the learned languages gets the
     likeliest of them with score 0.
     """
-    fallback = F.lit(model.languages[0] if model.languages else UNDETERMINED)
+    fallback = F.col("_found.likeliest") if model.languages else F.lit(UNDETERMINED)
     found = docs.withColumn("_found", detect_languages(model, F.col(text)))
     lettered = F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
     return found.withColumns({
