@@ -14,10 +14,11 @@ import numpy as np
 import pyarrow as pa
 import regex
 
-from tillwright.llm.texts import Hasher, slices, text_bytes
+from tillwright.llm.texts import slices, text_bytes
 
-MAX_CHUNKS = 1_000_000
-LEADING_BITS = 20
+STORE_BYTES = 96 << 20     # of known chunks and what they encode to
+LEARNT_BYTES = 512 << 10   # of new chunks encoded at once; a longer one comes alone
+OVERHEAD = 160             # bytes that a chunk takes besides its text and values
 
 # White space, letters, and the marks that never share a piece with letters, all of ASCII.
 _SPACE = np.array([chr(b) in "\t\n\v\f\r " for b in range(256)])
@@ -25,8 +26,8 @@ _LETTER = np.array([b < 128 and chr(b).isalpha() for b in range(256)])
 _MARK = np.array([32 < b < 127 and not chr(b).isalnum() and chr(b) != "'" for b in range(256)])
 
 # Characters for which Python's own patterns mean the same as Unicode properties: no digits beyond 0-9,
-# no marks and no unusual spaces.
-PLAIN = re.compile(r"[\t\n\r -~¡-©«-±´¶-¸»¿-ɏ‐-‧€]*")
+# no marks and no unusual spaces. Left out are also the dotted capital I and the long s, whose case has marks or ASCII letters.
+PLAIN = re.compile(r"[\t\n\r -~¡-©«-±´¶-¸»¿-įı-žƀ-ɏ‐-‧€]*")
 _SAME = {r"[^\s\p{L}\p{N}]": r"(?:[^\s\w]|_)", r"\p{L}": r"[^\W\d_]", r"\p{N}": r"\d"}
 
 
@@ -40,54 +41,56 @@ def splitter(pattern: str) -> Callable[[str], list[str]]:
 
 
 class ChunkStore:
-    """What each chunk encodes to, found by the chunk's 64-bit hash; it starts anew when full."""
+    """What each chunk encodes to. When full it forgets chunks that came up once, so that its memory stays bounded."""
 
     def __init__(self, encode: Callable[[list[str]], pa.Table]):
         self.encode = encode
-        self._keep(np.zeros(0, np.uint64), None)
-
-    def _keep(self, keys: np.ndarray, values: pa.Table | None) -> None:
-        """Keep these sorted keys; ``first`` says where those with the same leading bits begin."""
-        self.keys, self.values = np.append(keys, np.uint64((1 << 64) - 1)), values
-        sizes = np.bincount((keys >> np.uint64(64 - LEADING_BITS)).astype(np.int64), minlength=1 << LEADING_BITS)
-        self.first = np.cumsum(sizes) - sizes
-
-    def _find(self, keys: np.ndarray) -> np.ndarray:
-        """Place of each key, or of the next larger one."""
-        at = self.first[keys >> np.uint64(64 - LEADING_BITS)]
-        short = np.flatnonzero(self.keys[at] < keys)
-        while len(short):
-            at[short] += 1
-            short = short[self.keys[at[short]] < keys[short]]
-        return at
-
-    def learn(self, texts: pa.Array) -> None:
-        """Encode the chunks of these texts that aren't known yet, all at once."""
-        data, begin, end, keys, _ = _cut(texts)
-        new = np.flatnonzero(self.keys[self._find(keys)] != keys)
-        names, first = np.unique(keys[new], return_index=True)
-        raw, where = data.tobytes(), new[first]
-        chunks = [raw[a:b].decode() for a, b in zip(begin[where].tolist(), end[where].tolist(), strict=True)]
-        if self.values is None or chunks:
-            made = self.encode(chunks)
-            merged = np.concatenate([self.keys[:-1], names])
-            order = np.argsort(merged, kind="stable")
-            both = pa.concat_tables([self.values, made]) if self.values else made
-            self._keep(merged[order], both.combine_chunks().take(pa.array(order)).combine_chunks())
+        self.places: dict[bytes, int] = {}
+        self.values = encode([])
+        self.uses = np.zeros(0, np.int64)  # slices of texts that had each chunk
+        self.size = 0
+
+    def _add(self, chunks: list[bytes], values: pa.Table) -> None:
+        self.places.update(zip(chunks, range(len(self.places), len(self.places) + len(chunks)), strict=True))
+        self.values = pa.concat_tables([self.values, values]).combine_chunks()
+        self.uses = np.append(self.uses, np.zeros(len(chunks), np.int64))
+        self.size += sum(map(len, chunks)) + OVERHEAD * len(chunks) + values.nbytes
+
+    def _forget(self) -> None:
+        """Keep the chunks that came up again, or none if they fill half of the store."""
+        kept = np.flatnonzero(self.uses > 1)
+        names, values = list(self.places), self.values.take(pa.array(kept))
+        self.places, self.values, self.uses, self.size = {}, self.values.slice(0, 0), self.uses[:0], 0
+        self._add([names[k] for k in kept.tolist()], values)
+        if self.size > STORE_BYTES // 2:
+            self.places, self.values, self.uses, self.size = {}, self.values.slice(0, 0), self.uses[:0], 0
+
+    def _values(self, chunks: list[bytes]) -> pa.Table:
+        """What each of these distinct chunks encodes to. Those that aren't known yet are encoded, some at a time."""
+        new = [chunk for chunk in chunks if chunk not in self.places]
+        while new:
+            ends = np.cumsum([len(chunk) for chunk in new])
+            n = int(np.searchsorted(ends, LEARNT_BYTES)) + 1
+            self._add(new[:n], self.encode([chunk.decode() for chunk in new[:n]]))
+            new = new[n:]
+        places = np.fromiter(map(self.places.__getitem__, chunks), np.int64, len(chunks))
+        self.uses[places] += 1
+        return self.values.take(pa.array(places))
 
     def encode_all(self, texts: pa.Array) -> Iterator[tuple[int, pa.Array, pa.Table, np.ndarray]]:
         """Slices of an array of texts: where each starts, its texts, the encoded chunks of all of them in order, and
         the first chunk of each text (with the total as last entry)."""
         for start, part in slices(texts):
-            if len(self.keys) > MAX_CHUNKS:
-                self._keep(self.keys[:0], None)
-            self.learn(part)
-            _, _, _, keys, first = _cut(part)
-            yield start, part, self.values.take(pa.array(self._find(keys))).combine_chunks(), first
+            if self.size > STORE_BYTES:
+                self._forget()
+            chunks, first = _cut(part)
+            names = chunks.dictionary_encode()
+            values = self._values(names.dictionary.to_pylist())
+            yield start, part, values.take(names.indices).combine_chunks(), first
 
 
-def _cut(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Bytes of all texts, where each chunk begins and ends, its hash, and the first chunk of each text."""
+def _cut(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The chunks of all texts end to end, and the first chunk of each text (with the total as last entry)."""
     data, starts = text_bytes(texts)
     space, letter, mark = _SPACE[data], _LETTER[data], _MARK[data]
     solid = ~space
@@ -100,8 +103,9 @@ def _cut(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarra
     cut[:-2] |= last
     cut[starts] = True
     begin = np.flatnonzero(cut[:-1])
-    end = np.append(begin[1:], len(data))[:len(begin)]
-    return data, begin, end, Hasher(data)(begin, end), np.searchsorted(begin, starts)
+    ends = pa.py_buffer(np.append(begin, len(data)))
+    chunks = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(begin), [None, ends, pa.py_buffer(data)])
+    return chunks, np.searchsorted(begin, starts)
 
 
 def joined(values: pa.ChunkedArray, first: np.ndarray) -> list[memoryview]:

@@ -42,13 +42,17 @@ def staged(df: DataFrame, purpose: str) -> DataFrame:
 
 
 def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, pa.Array]]:
-    """Cut an array into slices of about ``limit`` bytes; a longer text comes alone."""
+    """Cut an array into slices of about ``limit`` bytes; a longer text comes alone.
+
+    After each slice, memory that Arrow no longer uses goes back to the system, which the other workers share.
+    """
     sizes = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
     start = 0
     while start < len(texts):
         before = sizes[start - 1] if start else 0
         stop = max(start + 1, int(np.searchsorted(sizes, before + limit, "right")))
         yield start, texts.slice(start, stop - start)
+        pa.default_memory_pool().release_unused()
         start = stop
 
 
