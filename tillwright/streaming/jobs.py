@@ -10,10 +10,10 @@ batch id, which a replay overwrites with the same rows.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -23,10 +23,12 @@ from tillwright import schemas
 from tillwright.functions.scan_time import local_time
 from tillwright.functions.timezones import offset_hours
 from tillwright.operators import inventory as inv
+from tillwright.operators.dims import bounded_broadcast
 from tillwright.operators.sales import sales_detail
 from tillwright.sources import messages
 from tillwright.sources.files import LEDGER_JSON_OPTIONS
 from tillwright.streaming.changelog import DELETED, batch_path, compact, write_batch
+from tillwright.streaming.stock import ENTRY_SCHEMA, StockRules
 
 SCAN_STATE = T.StructType(schemas.SCAN.fields + [T.StructField("voided", T.BooleanType())])
 BRONZE_LOG = T.StructType(schemas.SCAN.fields + [T.StructField("voided", T.BooleanType())])
@@ -164,6 +166,21 @@ def _inventory_state_fn(key, pdfs: Iterator[pd.DataFrame], state: GroupState) ->
         state.update(final)
 
 
+def _ledger_sink(ledger: str, counts_log: str, max_rows: int,
+                 compact_every: int | None) -> Callable[[DataFrame, int], None]:
+    """Store each micro-batch's entries as JSON lines and log the counts that they change."""
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        staged = f"{ledger.rstrip('/')}/_staged/batch_id={batch_id:012d}"
+        inv.with_trx_id(batch).write.mode("overwrite").parquet(staged)
+        entries = batch.sparkSession.read.parquet(staged)
+        (inv.ledger_columns(entries).write.mode("overwrite").option("maxRecordsPerFile", max_rows)
+         .options(**LEDGER_JSON_OPTIONS).json(f"{ledger.rstrip('/')}/entries/batch_id={batch_id:012d}"))
+        _log_batch(inv.current_counts(entries).select(*COUNT_LOG.names), counts_log, batch_id, COUNT_LOG,
+                   inv.KEY, compact_every)
+
+    return sink
+
+
 def inventory_stream(scans_stream: DataFrame, items: DataFrame, counts: DataFrame, ledger: str,
                      counts_log: str, rejects: str, checkpoint: str, max_rows: int = 50000,
                      trigger: dict | None = None, compact_every: int | None = None) -> list[StreamingQuery]:
@@ -188,17 +205,36 @@ def inventory_stream(scans_stream: DataFrame, items: DataFrame, counts: DataFram
         _inventory_state_fn, inv.REPLAY_SCHEMA, "stock int, on_order int, seq long", "append",
         GroupStateTimeout.NoTimeout)
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        staged = f"{ledger.rstrip('/')}/_staged/batch_id={batch_id:012d}"
-        inv.with_trx_id(batch).write.mode("overwrite").parquet(staged)
-        entries = batch.sparkSession.read.parquet(staged)
-        (inv.ledger_columns(entries).write.mode("overwrite").option("maxRecordsPerFile", max_rows)
-         .options(**LEDGER_JSON_OPTIONS).json(f"{ledger.rstrip('/')}/entries/batch_id={batch_id:012d}"))
-        _log_batch(inv.current_counts(entries).select(*COUNT_LOG.names), counts_log, batch_id, COUNT_LOG,
-                   inv.KEY, compact_every)
+    q2 = (entries.writeStream.outputMode("append").option("checkpointLocation", f"{checkpoint}/ledger")
+          .foreachBatch(_ledger_sink(ledger, counts_log, max_rows, compact_every)).trigger(**trigger).start())
+    return [q1, q2]
 
+
+def inventory_from_topic(messages_stream: DataFrame, items: DataFrame, counts: DataFrame, restock: Column, ledger: str,
+                         counts_log: str, rejects: str, checkpoint: str, max_rows: int = 50000,
+                         trigger: dict | None = None, compact_every: int | None = None) -> list[StreamingQuery]:
+    """Keep the stock ledger and counts current from the raw messages of the scan topic.
+
+    ``restock`` gives each decoded scan's delivery flag (``none``, ``lot`` or ``all``). Messages that can't be decoded
+    and scans of unknown UPCs go only to ``rejects``, with their raw value and the reason. Stock per store and item is
+    loaded from ``counts`` when the stream first starts and then lives in the state store, so no micro-batch reads the
+    counts again. Ledger entries and changed counts land as in :func:`inventory_stream`; neither restarts nor the cut
+    into micro-batches change them, as long as offsets rise from one micro-batch to the next.
+    """
+    trigger = trigger or {"availableNow": True}
+    lookup = items.select("item_upc", "item_id", "repl_qty").where(F.col("item_upc").isNotNull())
+    decoded = messages.decode_scans(messages_stream, keep=("msg_ts",)).join(bounded_broadcast(lookup), "item_upc", "left") \
+        .withColumn("reject_reason", F.coalesce("reject_reason", F.when(F.col("item_id").isNull(), F.lit("unknown item_upc"))))
+    q1 = (decoded.where(F.col("reject_reason").isNotNull()).select("msg_offset", "raw_value", "reject_reason")
+          .writeStream.format("parquet").option("path", rejects)
+          .option("checkpointLocation", f"{checkpoint}/rejects").trigger(**trigger).start())
+    scans = decoded.where(F.col("reject_reason").isNull()) \
+        .select(*inv.KEY, "msg_offset", "scan_id", "unit_qty", "repl_qty", restock.alias("restock"), F.col("msg_ts").alias("arrival_ts"))
+    counted = inv.latest_counts(counts).select(*inv.KEY, "qty_in_stock", F.coalesce("qty_on_order", F.lit(0)).alias("qty_on_order"))
+    entries = scans.groupBy(*inv.KEY).transformWithState(
+        StockRules(), ENTRY_SCHEMA, "Append", "None", initialState=counted.groupBy(*inv.KEY))
     q2 = (entries.writeStream.outputMode("append").option("checkpointLocation", f"{checkpoint}/ledger")
-          .foreachBatch(sink).trigger(**trigger).start())
+          .foreachBatch(_ledger_sink(ledger, counts_log, max_rows, compact_every)).trigger(**trigger).start())
     return [q1, q2]
 
 

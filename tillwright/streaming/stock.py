@@ -1,0 +1,43 @@
+"""The stock rules as a stateful processor: one state for each store and item, starting from its latest physical count."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+from pyspark.sql import Row
+from pyspark.sql.streaming import StatefulProcessor
+
+from tillwright.operators import inventory as inv
+
+ENTRY_SCHEMA = ("store_id long, item_id long, seq long, step int, scan_id string, trx_type string, unit_qty int, "
+                "qty_in_stock int, qty_on_order int, arrival_ts timestamp")
+
+
+class StockRules(StatefulProcessor):
+    """Applies the rules to each key's new scans, in the order of their offsets, and keeps what is left.
+
+    The state of a key that was never counted starts from its lot at its first scan. Only one key's scans of one
+    micro-batch are held at a time.
+    """
+
+    def init(self, handle) -> None:
+        self.state = handle.getValueState("stock", "qty_in_stock int, qty_on_order int, seq long")
+
+    def handleInitialState(self, key, initialState, timerValues) -> None:
+        self.state.update((initialState["qty_in_stock"], initialState["qty_on_order"], 0))
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
+        scans = sorted(rows, key=lambda row: row["msg_offset"])
+        stock, on_order, seq = self.state.get() if self.state.exists() else (inv.lot_opening(scans[0]["repl_qty"]), 0, 0)
+        for scan in scans:
+            seq += 1
+            entries = []
+            stock, on_order = inv.apply_rules(stock, on_order, scan["repl_qty"], scan["unit_qty"], scan["restock"],
+                                              lambda *entry: entries.append(entry))
+            for kind, quantity, in_stock, ordered in entries:
+                yield Row(store_id=scan["store_id"], item_id=scan["item_id"], seq=seq, step=inv.STEP_OF[kind], scan_id=scan["scan_id"],
+                          trx_type=kind, unit_qty=quantity, qty_in_stock=in_stock, qty_on_order=ordered, arrival_ts=scan["arrival_ts"])
+        self.state.update((stock, on_order, seq))
+
+    def close(self) -> None:
+        """Nothing is held open."""
