@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillwright.operators import forecast, promotions, sampling
+from tillwright.operators.changes import append_rows
 from tillwright.operators.dims import bounded_broadcast
 from tillwright import schemas
 from tillwright.plans.inputs import sales_inputs
@@ -45,6 +47,20 @@ def seed_promotions(spark: SparkSession, root: str, as_of: str = SEED_AS_OF, see
     return store_version(table, path, schemas.PROMOTIONS)
 
 
+def insert_promotions(spark: SparkSession, root: str, rows: DataFrame, order: str | None = None,
+                      warehouse: str | None = None) -> DataFrame:
+    """Append given promotions to the stored table and return it.
+
+    Columns that ``rows`` lacks get the table's defaults (no conversions, everything else NULL); ids that it lacks are
+    the next serial numbers, in the order of the column ``order``.
+    """
+    path = table_in(warehouse or new_work_dir(spark, "warehouse"), "offers", "promotions")
+    promos = read_stored(spark, path, read_table(spark, root, "promotions"))
+    typed = [F.col(f.name).cast(f.dataType) for f in schemas.PROMOTIONS.fields if f.name in rows.columns]
+    given = rows.select(*typed, *([order] if order else []))
+    return store_version(append_rows(promos, given, "promotion_id", {"conversions": 0}, order), path, schemas.PROMOTIONS)
+
+
 def sample_items(spark: SparkSession, root: str, n: int = SAMPLE_SIZE, seed=SEED,
                  category_code=None) -> DataFrame:
     items = read_table(spark, root, "item_master")
