@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -31,13 +32,23 @@ PLAIN = re.compile(r"[\t\n\r -~¡-©«-±´¶-¸»¿-įı-žƀ-ɏ‐-‧€]*")
 _SAME = {r"[^\s\p{L}\p{N}]": r"(?:[^\s\w]|_)", r"\p{L}": r"[^\W\d_]", r"\p{N}": r"\d"}
 
 
-def splitter(pattern: str) -> Callable[[str], list[str]]:
-    """All matches of a split pattern with Unicode properties, by Python's faster patterns where they agree."""
-    fast = pattern
+def plain_splitter(pattern: str) -> Callable[[str], list[str] | None]:
+    """All matches of a split pattern with Unicode properties, by Python's faster patterns; None where they may differ."""
     for properties, same in _SAME.items():
-        fast = fast.replace(properties, same)
-    plain, full = re.compile(fast), regex.compile(pattern)
-    return lambda text: (plain if PLAIN.fullmatch(text) else full).findall(text)
+        pattern = pattern.replace(properties, same)
+    find, plain = re.compile(pattern).findall, PLAIN.fullmatch
+    return lambda text: find(text) if plain(text) else None
+
+
+def splitter(pattern: str) -> Callable[[str], list[str]]:
+    """All matches of a split pattern in any text."""
+    fast, full = plain_splitter(pattern), regex.compile(pattern)
+
+    def split(text: str) -> list[str]:
+        found = fast(text)
+        return full.findall(text) if found is None else found
+
+    return split
 
 
 class ChunkStore:
@@ -67,13 +78,15 @@ class ChunkStore:
 
     def _values(self, chunks: list[bytes]) -> pa.Table:
         """What each of these distinct chunks encodes to. Those that aren't known yet are encoded, some at a time."""
-        new = [chunk for chunk in chunks if chunk not in self.places]
+        places = np.fromiter(map(self.places.get, chunks, repeat(-1)), np.int64, len(chunks))
+        unknown = np.flatnonzero(places < 0)
+        places[unknown] = len(self.places) + np.arange(len(unknown))
+        new = [chunks[k] for k in unknown.tolist()]
         while new:
             ends = np.cumsum([len(chunk) for chunk in new])
             n = int(np.searchsorted(ends, LEARNT_BYTES)) + 1
             self._add(new[:n], self.encode([chunk.decode() for chunk in new[:n]]))
             new = new[n:]
-        places = np.fromiter(map(self.places.__getitem__, chunks), np.int64, len(chunks))
         self.uses[places] += 1
         return self.values.take(pa.array(places))
 
@@ -85,7 +98,9 @@ class ChunkStore:
                 self._forget()
             chunks, first = _cut(part)
             names = chunks.dictionary_encode()
-            values = self._values(names.dictionary.to_pylist())
+            data, ends = text_bytes(names.dictionary)
+            raw, ends = data.tobytes(), ends.tolist()
+            values = self._values([raw[a:b] for a, b in zip(ends, ends[1:], strict=False)])
             yield start, part, values.take(names.indices).combine_chunks(), first
 
 
