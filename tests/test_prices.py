@@ -11,6 +11,7 @@ from tillwright.operators import prices as P
 from tillwright.operators.scans import CURRENT_SCANS_SQL
 from tillwright.plans import prices as jobs
 from tillwright.sources.lake import read_table
+from tillwright.streaming.changelog import next_batch_id
 
 ITEMS = "item_id long, category_code long, item_price decimal(10,2), item_upc string, repl_qty int, _frequency int"
 
@@ -63,3 +64,15 @@ def test_several_changes_in_one_week(spark):
 
 def test_no_scans(spark):
     assert P.price_in_effect(*tables(spark, [(1, "d", "2026-11-10T05:00:00+00:00", 1, None, None)], [("", None)])).count() == 1
+
+
+def test_stored_history_takes_late_changes(spark, scratch):
+    """A history built in two steps, the second with late changes, equals one built at once; a rerun writes nothing."""
+    root, warehouse = data_root("sf0.01"), f"{scratch}/lake"
+    read_table(spark, root, "item_master").write.parquet(f"{scratch}/part/item_master.parquet")
+    read_table(spark, root, "item_changes").where("change_seq % 3 <> 1").write.parquet(f"{scratch}/part/item_changes.parquet")
+    jobs.item_history(spark, f"{scratch}/part", warehouse)
+    assert_same_rows(jobs.item_history(spark, root, warehouse), root, P.ITEM_HISTORY_SQL)
+    batches = next_batch_id(spark, f"{warehouse}/items/history")
+    jobs.item_history(spark, root, warehouse)
+    assert next_batch_id(spark, f"{warehouse}/items/history") == batches == 2

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwright import schemas
 from tillwright.operators import inventory as inv
+from tillwright.operators import turnover
 from tillwright.operators.dims import bounded_broadcast
 from tillwright.plans import replenishment
 from tillwright.plans.tables import read_current, read_stored, store_version, table_in
@@ -16,6 +19,8 @@ from tillwright.sources.lake import read_table
 TOMBSTONE_AS_OF = "2026-11-01 00:00:00"
 # Requests due by this local time are delivered by the registered restock run.
 DUE_BEFORE = "2026-11-01 00:00:00"
+# First and last day of the turnover report: the month that the ledger covers.
+TURNOVER_FIRST, TURNOVER_LAST = date(2026, 10, 1), date(2026, 10, 31)
 
 
 def inventory_opening(spark: SparkSession, root: str) -> DataFrame:
@@ -58,6 +63,10 @@ def inventory_reconciliation(spark: SparkSession, root: str) -> DataFrame:
                               bounded_broadcast(read_table(spark, root, "item_master")))
 
 
+def inventory_turnover(spark: SparkSession, root: str, first: date = TURNOVER_FIRST, last: date = TURNOVER_LAST) -> DataFrame:
+    return turnover.inventory_turnover(read_table(spark, root, "inventory_trx"), read_table(spark, root, "item_master"), first, last)
+
+
 def _stored(spark: SparkSession, root: str, warehouse: str):
     """Reader of the inventory tables as the warehouse has them, or as landed while it has none."""
     return lambda name: read_stored(spark, table_in(warehouse, "inventory", name), read_table(spark, root, name))
