@@ -4,6 +4,7 @@ import base64
 import binascii
 import hashlib
 import os
+import random
 
 import numpy as np
 import pytest
@@ -193,6 +194,55 @@ def test_frame_ends_without_its_end_tag(page):
     assert " ".join(text for _, text in page_text.text_lines(page)) == "Story goes on"
 
 
+@pytest.mark.parametrize("page", [
+    '<div class="layout has-sidebar"><article>Story</article></div>',
+    '<div class="no-sidebar"><p>Story</p></div><div class="left sidebar">Links</div>',
+    '<div id="menu-page">Links<main>Story</main></div>',
+])
+def test_layout_names_keep_the_article(page):
+    assert page_text.text_lines(page)[0][1] == "Story" and len(page_text.text_lines(page)) == 1
+
+
+def common_length(own, other):
+    """Length of the longest common subsequence by the plain recurrence."""
+    row = [0] * (len(other) + 1)
+    for a in own:
+        new = [0]
+        for n, b in enumerate(other):
+            new.append(row[n] + 1 if a == b else max(row[n + 1], new[n]))
+        row = new
+    return row[-1]
+
+
+def test_shared_lines_are_a_longest_common_subsequence():
+    draw = random.Random(5)
+    for size in [0, 1, 3, 8, 20, 40] * 10 + [300, 700]:
+        own, other = ([draw.randrange(2 + size // 3) for _ in range(draw.randint(0, size))] for _ in range(2))
+        places = sorted(page_text.shared_lines(own, other))
+        rest = iter(other)
+        assert all(own[k] in rest for k in places) and len(places) == common_length(own, other)
+
+
+def test_differences_decide_on_any_number_of_ranges(spark):
+    """Unmarked lines stay only if the nearest page lacks them; shared lines of an article stay."""
+    page = "<p>Welcome to {0}</p><article><p>Shared opening</p><p>Story {1}</p></article><p>Told by {1}</p><p>All rights reserved</p>"
+    pages = [(k, f"http://{'a' if k % 3 else 'b'}.example/{k:02}", page.format("us", k)) for k in range(40)]
+    pages += [pages[7], (50, None, page.format("us", 50)), (None, "http://c.example/", "<p>Alone</p>"), (51, "http://d.example", None)]
+    frame = spark.createDataFrame(pages, "page_id long, url string, html string").withColumns({"host": F.lit("x"), "lines": F.lit(1)})
+    expected = sorted((k, f"Shared opening Story {k} Told by {k}") for k in [*range(40), 7])
+    default = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        for partitions in ("1", "13"):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            found = {r.page_id: r.text for r in page_text.extract_text(frame).where("page_id >= 50 OR page_id IS NULL").collect()}
+            assert found == {50: "Welcome to us Shared opening Story 50 Told by 50 All rights reserved", None: "Alone", 51: ""}
+            kept = page_text.extract_text(frame).where("page_id < 50").collect()
+            assert sorted((r.page_id, r.text) for r in kept) == expected
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", default)
+    assert page_text.extract_text(frame.limit(0)).count() == 0
+
+
 def test_addresses_are_judged_by_longest_rule_then_links(spark):
     link = '<a class="x" href="http://{}/">see</a>'
     pages = [(1, "http://WWW.Example.com/en/1", ""), (2, "https://a.example.com/en/1?x", ""), (3, "http://shop.com/x", ""),

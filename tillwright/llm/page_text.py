@@ -1,9 +1,9 @@
 """Main text of web pages.
 
-Markup that says what a part is decides first: menus, headers, footers, side bars, notices, adverts, forms, comments and
-code go, and where a page marks its article, only that stays. On pages that don't mark one, lines that the page with
-the nearest URL path of the same host shows too belong to the site's frame: both pages' lines are aligned by their
-longest common subsequence and the shared ones go.
+Lines that a page shares with the page of the nearest URL path on its host belong to the site's frame: both pages' lines
+are aligned by their longest common subsequence, and the shared ones go. Markup helps on both sides. Parts that it names as
+menus, headers, footers, side bars, notices, adverts, forms, comments or code are no lines to begin with, as they may
+differ from page to page; lines of a marked article stay although another article has them too.
 """
 
 from __future__ import annotations
@@ -13,10 +13,10 @@ import re
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
 
+from tillwright.functions.ids import stored_ranges
 from tillwright.llm.texts import small_batches
 from tillwright.llm.urls import url_host, url_path
 
@@ -28,6 +28,7 @@ FRAME_TAGS = frozenset("nav header footer aside form menu dialog button select i
 FRAME_NAMES = frozenset("""ad ads advert advertisement banner breadcrumb breadcrumbs comment comments complementary contentinfo
     cookie cookies footer header menu modal nav navbar navigation newsletter notice popup promo promotion related share
     sidebar social sponsored subscribe widget""".split())
+MODIFIERS = frozenset("has hide is no with without".split())  # "has-sidebar" tells of a layout, it is no side bar
 MAIN_TAGS = frozenset(["article", "main"])
 INLINE_TAGS = frozenset("""a abbr b bdi bdo cite code data del dfn em font i ins kbd mark q s samp small span strong sub sup
     time tt u var wbr""".split())
@@ -62,10 +63,18 @@ def _end(tags: list[str], ended: frozenset[str], walls: frozenset[str]) -> bool:
     return False
 
 
+def _part_names(attributes: str) -> set[str]:
+    """Words of an element's class, id and role, but for names that start with a modifier."""
+    names = " ".join(m[1] or m[2] or m[3] or "" for m in _NAMES.finditer(attributes)).lower().split()
+    parts = [re.split("[_-]+", name) for name in names]
+    return {word for words in parts if words[0] not in MODIFIERS for word in words}
+
+
 def text_lines(page: str) -> list[tuple[bool, str]]:
     """Lines of a page outside its frame, and whether each lies in a marked article.
 
     An element of the frame ends with its end tag, with the element that holds it, or at a start tag that implies its end.
+    One that is only named like a part of the frame ends where the page's ``main`` starts in it.
     """
     lines: list[tuple[bool, str]] = []
     line: list[str] = []
@@ -95,7 +104,7 @@ def text_lines(page: str) -> list[tuple[bool, str]]:
                 tags.pop()
             while tag in ENDED_BY_START and _end(tags, *ENDED_BY_START[tag]):
                 pass
-        if frame >= len(tags):
+        if frame >= len(tags) or (frame >= 0 and tag == "main" and tags[frame] not in FRAME_TAGS):
             frame = -1
         if not token[2] and tag not in EMPTY_TAGS:
             tags.append(tag)
@@ -103,9 +112,8 @@ def text_lines(page: str) -> list[tuple[bool, str]]:
             continue
         if tag in INLINE_TAGS and not _NAMES.search(token[4]):
             continue
-        named = {x for m in _NAMES.finditer(token[4]) for x in re.split(r"[\s_-]+", (m[1] or m[2] or m[3] or "").lower())}
         if not token[2] and tag not in EMPTY_TAGS and tag not in ("body", "html") \
-                and (tag in FRAME_TAGS or (tag not in MAIN_TAGS and named & FRAME_NAMES)):
+                and (tag in FRAME_TAGS or (tag not in MAIN_TAGS and _part_names(token[4]) & FRAME_NAMES)):
             close()
             frame = len(tags) - 1
         elif tag not in INLINE_TAGS:
@@ -116,80 +124,104 @@ def text_lines(page: str) -> list[tuple[bool, str]]:
     return lines
 
 
-def without_shared(lines: list[str], other: list[str]) -> list[str]:
-    """``lines`` less their longest common subsequence with ``other``; all of them if nothing would be left."""
-    head = 0
-    while head < min(len(lines), len(other)) and lines[head] == other[head]:
-        head += 1
-    tail = 0
-    while tail < min(len(lines), len(other)) - head and lines[-1 - tail] == other[-1 - tail]:
-        tail += 1
-    own, theirs = lines[head:len(lines) - tail], other[head:len(other) - tail]
-    places: dict[str, list[int]] = {}
-    for k, text in enumerate(theirs):
-        places.setdefault(text, []).append(k)
-    shared = [k for k, text in enumerate(own) if text in places]
-    longest = [[0] * (len(theirs) + 1)]
-    for k in shared:
-        row, last = [0], longest[-1]
-        for n, text in enumerate(theirs):
-            row.append(last[n] + 1 if text == own[k] else max(last[n + 1], row[n]))
-        longest.append(row)
-    gone, n = set(), len(theirs)
-    for step in range(len(shared), 0, -1):
-        while n and longest[step][n] == longest[step][n - 1]:
-            n -= 1
-        if n and longest[step][n] > longest[step - 1][n]:
-            gone.add(shared[step - 1])
-            n -= 1
-    return [text for k, text in enumerate(own) if k not in gone] or lines
-
-
-def main_text(lines: list[tuple[bool, str]], nearest: list[tuple[bool, str]] | None) -> str:
-    """The article's lines, or else those that the page with the nearest path doesn't share."""
-    marked = [text for main, text in lines if main]
-    if marked or nearest is None:
-        return " ".join(marked or [text for _, text in lines])
-    return " ".join(without_shared([text for _, text in lines], [text for _, text in nearest]))
+def shared_lines(own: list, other: list) -> set[int]:
+    """Places in ``own`` of a longest common subsequence with ``other``.
+
+    Bit ``n`` of a row is 0 where the subsequence grows with place ``n`` of ``other``. Only every 256th row is kept, and the
+    rows between are worked out again on the way back, so that two very long pages need little memory.
+    """
+    size, step = len(other), 256
+    places: dict = {}
+    for n, line in enumerate(other):
+        places[line] = places.get(line, 0) | 1 << n
+    full = (1 << size) - 1
+    matched = [k for k, line in enumerate(own) if line in places]
+
+    def rows(row: int, numbers: range) -> Iterator[int]:
+        for k in numbers:
+            common = row & places[own[matched[k]]]
+            row = (row + common | row - common) & full
+            yield row
+
+    kept = [full]
+    for start in range(0, len(matched) - step, step):
+        *_, last = rows(kept[-1], range(start, start + step))
+        kept.append(last)
+    found, n = set(), size - 1
+    for block in range(len(kept) - 1, -1, -1):
+        start = block * step
+        table = [kept[block], *rows(kept[block], range(start, min(start + step, len(matched))))]
+        for k in range(len(table) - 1, 0, -1):
+            while n >= 0 and table[k] >> n & 1:
+                n -= 1
+            if n >= 0 and table[k - 1] >> n & 1:
+                found.add(matched[start + k - 1])
+                n -= 1
+    return found
+
+
+def main_text(lines: list[str], main: list[bool], marks: list[int], near: list[int] | None) -> str:
+    """The lines that the nearest page doesn't share, and those of the article; all lines if that leaves none.
+
+    ``marks`` and ``near`` stand for the lines of the page and of the nearest one.
+    """
+    gone = shared_lines(marks, near) if near else ()
+    return " ".join([line for k, line in enumerate(lines) if main[k] or k not in gone] or lines)
+
+
+def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace the column ``html`` by ``lines`` and ``main``."""
+    for batch in batches:
+        found = [text_lines(page or "") for page in batch["html"].to_pylist()]
+        lines = pa.array([[text for _, text in page] for page in found], pa.list_(pa.string()))
+        main = pa.array([[marked for marked, _ in page] for page in found], pa.list_(pa.bool_()))
+        kept = batch.drop_columns("html")
+        yield pa.RecordBatch.from_arrays([*kept.columns, lines, main], [*kept.schema.names, "lines", "main"])
+
+
+def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        columns = (batch[name].to_pylist() for name in ("lines", "main", "marks", "near"))
+        texts = [main_text(*page) for page in zip(*columns, strict=True)]
+        yield pa.RecordBatch.from_arrays([batch["page_id"], batch["url"], pa.array(texts, pa.string()),
+                                          pa.array([len(text) for text in texts], pa.int64())], ["page_id", "url", "text", "n_chars"])
+
+
+def nearest_pages(pages: DataFrame) -> DataFrame:
+    """``marks`` of the page before each one in the order of host, path and id, as ``near``; a host's first page gets the next.
+
+    The order is cut into ranges, so that a large host spans many tasks, and the pages on both sides of a cut are handed over
+    it: the result doesn't depend on the number of ranges. Repeated rows count once, and pages without a host have no
+    neighbour.
+    """
+    order = ["host", "path", "page_id"]
+    ranged = stored_ranges(pages.where("host <> ''").groupBy(*order).agg(F.min("marks").alias("marks")), order)
+    page, place = F.struct("host", "marks"), F.struct(*order)
+    within, ranges = Window.partitionBy("_part").orderBy(*order), Window.orderBy("_part")
+    ends = ranged.groupBy("_part").agg(F.min_by(page, place).alias("first"), F.max_by(page, place).alias("last")) \
+        .select("_part", F.lag("last").over(ranges).alias("_last"), F.lead("first").over(ranges).alias("_first"))
+    sides = ranged.withColumns({"_before": F.lag(page).over(within), "_after": F.lead(page).over(within)}).join(ends, "_part") \
+        .withColumns({"_before": F.coalesce("_before", "_last"), "_after": F.coalesce("_after", "_first")})
+    near = F.when(F.col("_before.host") == F.col("host"), F.col("_before.marks")) \
+        .when(F.col("_after.host") == F.col("host"), F.col("_after.marks"))
+    return sides.select(*order, near.alias("near"))
 
 
 def extract_text(pages: DataFrame, page_id: str = "page_id", url: str = "url", page: str = "html") -> DataFrame:
     """Main text of each page: ``page_id``, ``url``, ``text`` and ``n_chars``.
 
-    Pages are sorted by host and path over ranges, so that a large host spans many tasks, and each is compared with
-    the one before it on its host (the first of a host or range with the next). A page that is a whole copy of that
-    one keeps its lines. NULL and empty pages have an empty text.
+    Neighbours are compared by 64-bit hashes of their lines, so only these travel between pages. A page that is a whole copy
+    of its neighbour keeps its lines. NULL and empty pages have an empty text; repeated rows each have theirs.
     """
-    rows = small_batches(pages).select(F.col(page_id).alias("page_id"), F.col(url).alias("url"), F.col(page).alias("html"),
-                        url_host(F.col(url)).alias("host"), url_path(F.col(url)).alias("path"))
-
-    id_type = rows.schema["page_id"].dataType
-
-    def settle(row: tuple, previous: tuple | None, following: tuple | None) -> dict:
-        """Text of a page, given its neighbours by path."""
-        page_id, url, host, lines = row
-        near = next((other for other in (previous, following) if other and other[2] == host), None)
-        text = main_text(lines, near and near[3])
-        return {"page_id": page_id, "url": url, "text": text, "n_chars": len(text)}
-
-    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = pa.schema([("page_id", to_arrow_type(id_type)), ("url", pa.string()), ("text", pa.string()),
-                            ("n_chars", pa.int64())])
-        before = waiting = None  # the last page, whose text waits for the next one, and the page before it
-        for batch in batches:
-            done = []
-            for page_id, url, source, host in zip(*(batch[x].to_pylist() for x in ("page_id", "url", "html", "host")),
-                                                  strict=True):
-                row = page_id, url, host, text_lines(source or "")
-                if waiting:
-                    done.append(settle(waiting, before, row))
-                before, waiting = waiting, row
-            yield pa.RecordBatch.from_pylist(done, schema)
-        if waiting:
-            yield pa.RecordBatch.from_pylist([settle(waiting, before, None)], schema)
-
-    return rows.repartitionByRange("host", "path", "page_id").sortWithinPartitions("host", "path", "page_id") \
-        .mapInArrow(extract, f"page_id {id_type.simpleString()}, url string, text string, n_chars long")
+    rows = small_batches(pages).select(F.col(page_id).alias("page_id"), F.col(url).alias("url"), url_host(F.col(url)).alias("host"),
+                                       url_path(F.col(url)).alias("path"), F.col(page).alias("html"))
+    id_type = rows.schema["page_id"].dataType.simpleString()
+    parsed = rows.mapInArrow(_parse, f"page_id {id_type}, url string, host string, path string, lines array<string>, main array<boolean>") \
+        .withColumn("marks", F.transform("lines", lambda line: F.xxhash64(line)))
+    near = nearest_pages(parsed).alias("n")
+    same = [F.col(f"p.{c}").eqNullSafe(F.col(f"n.{c}")) for c in ("host", "path", "page_id")]
+    return parsed.alias("p").join(near, same, "left").select("p.page_id", "url", "lines", "main", "marks", "near") \
+        .mapInArrow(_settle, f"page_id {id_type}, url string, text string, n_chars long")
 
 
 def page_texts(spark: SparkSession, tables: str) -> DataFrame:
