@@ -1,6 +1,7 @@
 """Jobs that build on what the warehouse already stores, and ids over many rows."""
 
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
@@ -11,6 +12,7 @@ from tillwright.functions.scan_time import local_time
 from tillwright.operators import segmented
 from tillwright.plans import inventory, offers, reports, silver
 from tillwright.plans.tables import read_current, table_in
+from tillwright.streaming.changelog import batch_path, next_batch_id, read_latest, write_batch
 
 
 def test_ids_have_no_gaps_over_many_ranges(spark):
@@ -87,3 +89,13 @@ def test_hot_key_settles_in_few_passes(spark, monkeypatch):
     assert len(folds) - passes <= passes + 1
     columns = ["seq", "step", "scan_id", "unit_qty", "qty_in_stock"]
     assert few.select(columns).exceptAll(many.select(columns)).isEmpty() and few.count() == many.count()
+
+
+def test_unfinished_batch_is_not_read(spark, scratch):
+    """A batch without Spark's marker of a finished write stays unseen, and its id isn't used again."""
+    for batch, value in ((0, "old"), (1, "new")):
+        write_batch(spark.createDataFrame([(1, value)], "id long, value string"), scratch, batch)
+    schema = spark.createDataFrame([], "id long, value string").schema
+    assert read_latest(spark, scratch, schema, "id").first().value == "new"
+    os.rename(f"{batch_path(scratch, 1)}/_SUCCESS", f"{scratch}/marker")
+    assert read_latest(spark, scratch, schema, "id").first().value == "old" and next_batch_id(spark, scratch) == 2

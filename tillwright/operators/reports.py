@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillwright.functions.money import line_amount, total
 from tillwright.functions.scan_time import hour_start, local_time, month_start
+from tillwright.operators.dims import bounded_broadcast
 from tillwright.operators.sales import CURRENT_VALID_SCANS_CTE, SCAN_TS_SQL, current_bronze
 from tillwright.operators.scans import CURRENT_ROWS_CTE
 
@@ -36,7 +37,7 @@ def top_categories(scans: DataFrame, stores: DataFrame, catalog: DataFrame, k: i
               .agg(F.sum("unit_qty").cast("bigint").alias("net_units"),
                    total(_scan_sales()).alias("net_sales")))
     names = catalog.select("category_code", "category_name").distinct()
-    return (totals.join(F.broadcast(names), "category_code")
+    return (totals.join(bounded_broadcast(names), "category_code")
             .orderBy(F.desc_nulls_last("net_sales"), F.asc("category_code"))
             .limit(k)
             .select("category_code", "category_name", "net_units", "net_sales"))
@@ -58,7 +59,7 @@ def hourly_summary(scans: DataFrame, stores: DataFrame, catalog: DataFrame, as_o
     stamp = F.current_timestamp() if as_of is None else F.lit(as_of).cast("timestamp")
     st = stores.select("store_id", F.col("timezone").alias("region"), "state")
     names = catalog.select("category_code", "category_name").distinct()
-    return (agg.join(st, "store_id").join(F.broadcast(names), "category_code")
+    return (agg.join(st, "store_id").join(bounded_broadcast(names), "category_code")
             .select("sales_day_hour", "region", "state", "store_id", "category_code",
                     "category_name", "net_units", "net_sales",
                     F.lit("H").alias("row_status"), stamp.alias("row_timestamp"))
@@ -184,7 +185,7 @@ def category_sales_by_item_id(scans: DataFrame, items: DataFrame, categories: Da
     ids = items.select("item_upc", "item_id")
     by_id = items.select("item_id", "category_code")
     cats = categories.select("category_code", "category_name")
-    return (cur.join(ids, "item_upc").join(by_id, "item_id").join(F.broadcast(cats), "category_code")
+    return (cur.join(ids, "item_upc").join(by_id, "item_id").join(bounded_broadcast(cats), "category_code")
             .groupBy("category_name")
             .agg(total(_scan_sales()).alias("category_sales")))
 
@@ -199,7 +200,7 @@ def price_basis_variance(scans: DataFrame, stores: DataFrame, catalog: DataFrame
            .agg(total(_scan_sales()).alias("scan_sales"),
                 total(line_amount("unit_qty", "item_price", "decimal(21,2)")).alias("catalog_sales")))
     names = catalog.select("category_code", "category_name").distinct()
-    return (agg.join(F.broadcast(names), "category_code")
+    return (agg.join(bounded_broadcast(names), "category_code")
             .select("year_month", "category_code", "category_name", "scan_sales", "catalog_sales",
                     (F.col("catalog_sales") - F.col("scan_sales")).cast("decimal(20,2)")
                     .alias("difference")))
@@ -270,7 +271,7 @@ def daily_category_summary(scans: DataFrame, stores: DataFrame, catalog: DataFra
     names = catalog.select("category_code", "category_name").distinct()
     cols = ["period_start", "row_status", "category_code", "net_units", "net_sales"]
     return (h_rows.select(*cols).unionByName(d_rows.select(*cols)).unionByName(i_rows.select(*cols))
-            .join(F.broadcast(names), "category_code")
+            .join(bounded_broadcast(names), "category_code")
             .select("period_start", "row_status", "category_code", "category_name",
                     F.col("net_units").cast("bigint").alias("net_units"),
                     F.col("net_sales").cast("decimal(20,2)").alias("net_sales")))

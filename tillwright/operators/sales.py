@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillwright.functions.money import line_amount, total
 from tillwright.functions.scan_time import local_time, month_start
+from tillwright.operators.dims import bounded_broadcast
 from tillwright.operators.scans import CURRENT_ROWS_CTE, resolve_copies
 
 CATALOG_PRICE = "catalog"
@@ -29,7 +30,7 @@ def filter_items(items: DataFrame, max_id: int = 50000, category_code=None) -> D
 def items_categories(items: DataFrame, categories: DataFrame) -> DataFrame:
     """Items whose category exists, with UPC, category and catalog price."""
     return (items.select("item_id", "item_upc", "category_code", "item_price")
-            .join(F.broadcast(categories.select("category_code", "category_name")), "category_code")
+            .join(bounded_broadcast(categories.select("category_code", "category_name")), "category_code")
             .select("item_id", "item_upc", "category_code", "category_name", "item_price"))
 
 

@@ -194,7 +194,7 @@ def inventory_stream(scans_stream: DataFrame, items: DataFrame, counts: DataFram
     """
     trigger = trigger or {"availableNow": True}
     lookup = items.select("item_upc", "item_id", "repl_qty").where(F.col("item_upc").isNotNull())
-    looked = scans_stream.join(F.broadcast(lookup), "item_upc", "left")
+    looked = scans_stream.join(bounded_broadcast(lookup), "item_upc", "left")
     unknown = looked.where(F.col("item_id").isNull()).select(*schemas.POS_SCANS.names)
     q1 = (unknown.writeStream.format("parquet").option("path", rejects)
           .option("checkpointLocation", f"{checkpoint}/rejects").trigger(**trigger).start())
@@ -282,7 +282,7 @@ def windowed_sales(scans_stream: DataFrame, stores: DataFrame, out: str, checkpo
     size = size_minutes * 60
     rows = (scans_stream.withWatermark("arrival_ts", arrival_delay)
             .withColumn("_local", local_time("scan_datetime")).where(F.col("_local").isNotNull())
-            .join(F.broadcast(st), "store_id")
+            .join(bounded_broadcast(st), "store_id")
             .withColumn("_utc", F.unix_seconds(F.col("_local").cast("timestamp")) - F.col("_off") * 3600)
             .withColumn("_ws", F.col("_utc") - F.pmod(F.col("_utc"), F.lit(size)))
             .withColumn("window_start", F.timestamp_seconds("_ws"))
