@@ -112,7 +112,7 @@ def fold_segments(starts: dict, emit_entries: bool = True):
     Rows carry ``_part`` and are sorted by part, key and scan order; a
     segment is the run of one key inside one part.  A segment starts from
     ``starts[(part, store, item)] = (stock, on_order, seq)`` when given, else
-    from the key's opening.  The function emits ledger entries (unless
+    from the key's opening; ``open_seq`` scans were numbered before these rows.  The function emits ledger entries (unless
     ``emit_entries`` is false) and, at the end, one summary row for the first
     and the last segment of every part with its row count and final state.
     """
@@ -152,8 +152,9 @@ def fold_segments(starts: dict, emit_entries: bool = True):
                 return None
 
             cols = [pdf[c].tolist() for c in ("_part", "store_id", "item_id", "scan_id", "unit_qty", "repl_qty",
-                                              "restock", "open_stock", "open_on_order", "arrival_ts", "period")]
-            for part, store, item, scan, qty, repl, restock, o_stock, o_order, arrival, period in zip(*cols):
+                                              "restock", "open_stock", "open_on_order", "open_seq", "arrival_ts",
+                                              "period")]
+            for part, store, item, scan, qty, repl, restock, o_stock, o_order, o_seq, arrival, period in zip(*cols):
                 key = (part, store, item)
                 if key != seg:
                     if seg is not None:
@@ -166,6 +167,7 @@ def fold_segments(starts: dict, emit_entries: bool = True):
                         stock, on_order, seq = _int_or_none(o_stock), int(o_order), 0
                     else:
                         stock, on_order, seq = lot_opening(_int_or_none(repl)), 0, 0
+                    seq += o_seq
                 seq += 1
                 rows_in_seg += 1
                 cur.update(store=store, item=item, seq=seq, scan=scan, arrival=arrival, period=period, part=part)
@@ -239,6 +241,19 @@ def with_opening(scan_rows: DataFrame, counts: DataFrame) -> DataFrame:
     return scan_rows.join(latest, KEY, "left")
 
 
+def replay_columns(rows: DataFrame, period=None) -> list:
+    """The columns that the fold reads; without ``open_seq`` every key's numbers start from 1."""
+    seq = F.coalesce("open_seq", F.lit(0)) if "open_seq" in rows.columns else F.lit(0)
+    return [*KEY, "scan_id", "unit_qty", "repl_qty", "restock", "open_stock", "open_on_order",
+            seq.cast("long").alias("open_seq"), "arrival_ts",
+            (F.col(period) if period else F.lit(None).cast("date")).alias("period")]
+
+
+def has_hot_key(heaviest: int | None, total: int | None, partitions: int) -> bool:
+    """Whether one key's rows are too many for one task."""
+    return bool(total) and heaviest > max(HOT_KEY_MIN_ROWS, total / partitions)
+
+
 def replay(rows: DataFrame, period=None, partitions: int | None = None) -> DataFrame:
     """Run the rules over prepared rows (see :func:`fold_segments`) for every key.
 
@@ -253,19 +268,18 @@ def replay(rows: DataFrame, period=None, partitions: int | None = None) -> DataF
     n = partitions or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sizes = rows.groupBy(*KEY).agg(F.count(F.lit(1)).alias("n"))
     heaviest, total = sizes.agg(F.max("n"), F.sum("n")).first()
-    if not total or heaviest <= max(HOT_KEY_MIN_ROWS, total / n):
-        return replay_by_key(rows, period, partitions)
-    return replay_segmented(rows, period, partitions)
+    return (replay_segmented if has_hot_key(heaviest, total, n) else replay_by_key)(rows, period, partitions)
 
 
 def replay_by_key(rows: DataFrame, period=None, partitions: int | None = None) -> DataFrame:
-    """The same replay with every key folded whole in one task (hash-partitioned by key)."""
-    n = partitions or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    per = F.col(period) if period else F.lit(None).cast("date")
-    prepared = rows.select(F.lit(0).alias("_part"), *KEY, "scan_id", "unit_qty", "repl_qty", "restock",
-                           "open_stock", "open_on_order", "arrival_ts", per.alias("period"))
+    """The same replay with every key folded whole in one task (hash-partitioned by key).
+
+    Without ``partitions`` adaptive execution merges small ones, so that few rows don't start many Python tasks.
+    """
+    prepared = rows.select(F.lit(0).alias("_part"), *replay_columns(rows, period))
     order = [*KEY] + ([F.col("period").asc_nulls_first()] if period else []) + scan_order()
-    return (prepared.repartition(n, *KEY).sortWithinPartitions(*order)
+    dealt = prepared.repartition(partitions, *KEY) if partitions else prepared.repartition(*KEY)
+    return (dealt.sortWithinPartitions(*order)
             .mapInPandas(fold_segments({}), PASS_SCHEMA)
             .where(F.col("_summary").isNull()).select(*REPLAY_SCHEMA.names))
 

@@ -60,9 +60,7 @@ def replay_segmented(rows: DataFrame, period: str | None = None, segments: int |
     """Exact ledger replay of prepared rows (see ``inventory.replay``), parallel within hot keys."""
     spark = rows.sparkSession
     n = segments or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    per = F.col(period) if period else F.lit(None).cast("date")
-    prepared = rows.select(*inv.KEY, "scan_id", "unit_qty", "repl_qty", "restock", "open_stock",
-                           "open_on_order", "arrival_ts", per.alias("period")).withColumn("_k", _order_key(bool(period)))
+    prepared = rows.select(*inv.replay_columns(rows, period)).withColumn("_k", _order_key(bool(period)))
     key_schema = prepared.schema["_k"].dataType
     # The rows feed several passes; keep them so the sources are read once.
     prepared = prepared.persist(StorageLevel.MEMORY_AND_DISK)
