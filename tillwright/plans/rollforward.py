@@ -10,9 +10,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillwright import schemas
 from tillwright.operators import inventory as inv
+from tillwright.operators.dims import DIMENSION_MAX_ROWS
+from tillwright.operators.segmented import replay_segmented
 from tillwright.plans.tables import current_version, store_version, table_in, version_path
 from tillwright.session import new_work_dir
 
@@ -36,21 +39,31 @@ def _stored(spark, warehouse: str, day: date | None) -> str:
     return version_path(path, current_version(spark, path))
 
 
-def roll_day(scans: DataFrame, warehouse: str, day: date, before: date | None) -> None:
+def day_sizes(scans: DataFrame) -> dict[date, tuple[int, int, int]]:
+    """Per day: its keys, the scans of its heaviest key, and all its scans."""
+    rows = scans.groupBy("sales_date", *inv.KEY).count().groupBy("sales_date").agg(F.count("*"), F.max("count"), F.sum("count"))
+    return {day: tuple(sizes) for day, *sizes in rows.collect()}
+
+
+def roll_day(scans: DataFrame, warehouse: str, day: date, before: date | None, sizes: tuple[int, int, int] | None = None) -> None:
     """Apply the scans of one day to the stored position of the day ``before``, and store the new position.
 
-    Keys without a scan that day keep their stock, with the ``sales_date`` of their last one.
+    Keys without a scan that day keep their stock, with the ``sales_date`` of their last one; their rows are copied
+    without a shuffle. ``sizes`` are the day's :func:`day_sizes`, which are counted if not given.
     """
     spark = scans.sparkSession
+    scans = scans.where(F.col("sales_date") == F.lit(day))
+    n_keys, heaviest, total = sizes or day_sizes(scans)[day]
+    small = F.broadcast if n_keys <= DIMENSION_MAX_ROWS else lambda df: df
     opening = spark.read.schema(POSITION).parquet(_stored(spark, warehouse, before))
-    rows = scans.where(F.col("sales_date") == F.lit(day)).join(
-        opening.select(*inv.KEY, F.col("qty_in_stock").alias("open_stock"), F.col("qty_on_order").alias("open_on_order")),
-        inv.KEY, "left")
-    closing = inv.current_counts(inv.replay(rows)).select(*inv.KEY, "qty_in_stock", "qty_on_order", F.lit(day).alias("sales_date"))
-    latest = F.max(F.struct("sales_date", "qty_in_stock", "qty_on_order")).alias("_p")
-    position = opening.select(*closing.columns).unionByName(closing).groupBy(*inv.KEY).agg(latest) \
-        .select(*inv.KEY, "_p.qty_in_stock", "_p.qty_on_order", "_p.sales_date")
-    store_version(position.withColumn("position_date", F.lit(day)), position_path(warehouse, day))
+    today = small(scans.select(*inv.KEY).distinct())
+    rows = scans.join(small(opening.join(today, inv.KEY, "left_semi").select(
+        *inv.KEY, F.col("qty_in_stock").alias("open_stock"), F.col("qty_on_order").alias("open_on_order"))), inv.KEY, "left")
+    hot = inv.has_hot_key(heaviest, total, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    entries = replay_segmented(rows) if hot else inv.replay_by_key(rows)
+    closing = inv.current_counts(entries).select(*inv.KEY, "qty_in_stock", "qty_on_order", F.lit(day).alias("sales_date"))
+    position = opening.select(*closing.columns).join(today, inv.KEY, "left_anti").unionByName(closing)
+    store_version(position.withColumn("position_date", F.lit(day)), position_path(warehouse, day), T.StructType.fromDDL(POSITION))
 
 
 def roll_forward(scans: DataFrame, items: DataFrame, counts: DataFrame, warehouse: str) -> DataFrame:
@@ -60,12 +73,13 @@ def roll_forward(scans: DataFrame, items: DataFrame, counts: DataFrame, warehous
     """
     spark = scans.sparkSession
     staged = scans_by_day(inv.inventory_scans(scans.where("sales_date IS NOT NULL"), items))
-    days = sorted(row[0] for row in staged.select("sales_date").distinct().collect())
+    sizes = day_sizes(staged)
+    days = sorted(sizes)
     counted = inv.latest_counts(counts).select(*inv.KEY, "qty_in_stock", F.coalesce("qty_on_order", F.lit(0)).alias("qty_on_order"))
     none = F.lit(None).cast("date")
     store_version(counted.withColumns({"sales_date": none, "position_date": none}), position_path(warehouse, None))
     for before, day in zip([None, *days], days):
-        roll_day(staged, warehouse, day, before)
+        roll_day(staged, warehouse, day, before, sizes[day])
     stored = [_stored(spark, warehouse, day) for day in [None, *days]]
     return spark.read.schema(POSITION).parquet(*stored).where("sales_date = position_date").select(
         *inv.KEY, "sales_date", "qty_in_stock", "qty_on_order")
