@@ -112,6 +112,20 @@ def test_grammar_decodes_any_range():
         assert (token_files.decode(shard, start, stop) == ids[start:stop]).all()
 
 
+def test_grammar_leaves_no_frequent_pair():
+    """Pairs that save little are replaced too, and so are pairs of one id."""
+    random = np.random.default_rng(4)
+    rare = np.tile(random.integers(0, 40_000, (500, 2)), (10, 1))
+    noise = random.integers(0, 40_000, (5000, 30))
+    for ids in (np.hstack([rare, noise]).reshape(-1), np.full(100_000, 7)):
+        shard = token_files.compress(ids)
+        pairs, counts = np.unique(np.stack([shard.symbols[:-1], shard.symbols[1:]]), axis=1, return_counts=True)
+        assert not (counts[pairs[0] != pairs[1]] >= token_files.MIN_PAIRS).any()
+        assert len(shard.symbols) < len(ids) - 4000
+        assert (token_files.decode(shard, 0, len(ids)) == ids).all()
+    assert len(shard.symbols) < 2 * token_files.MIN_PAIRS + 1
+
+
 def test_near_duplicates_match_brute_force(spark):
     random = np.random.default_rng(2)
     texts = []

@@ -1,7 +1,7 @@
 """Token id files compressed by a grammar, with random access.
 
 Documents are encoded in the order of their ids and cut into shards. In each shard frequent pairs of neighbouring
-ids are replaced by new symbols, again and again (Re-Pair), until a round hardly shortens it. A shard stores its
+ids are replaced by new symbols, again and again (Re-Pair), until no frequent pair is left. A shard stores its
 symbols, the two symbols behind each new one, and how many ids every new symbol stands for, so that any range of
 ids can be decoded without the rest.
 """
@@ -29,9 +29,7 @@ END_ID = 1
 SHARD_IDS = 2_000_000      # a shard closes after the document that reaches this many ids
 FIRST_SYMBOL = 1 << 16     # new symbols count from here; token ids must be smaller
 MIN_PAIRS = 8              # times that a pair must occur to get a symbol
-PAIRS_A_ROUND = 4096
-COUNTER_BITS = 21          # pairs are counted by hash, so a count may include rarer pairs
-MIN_SAVED = 0.08           # share of its symbols that a round must save for another one to follow
+_FACTORS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D], np.uint32)  # scatter pairs over the slots that count them
 
 # What the tokenizer encodes on its own in plain text; it drops the white space between.
 WORD_PATTERN = r"(?i:'s|'t|'re|'ve|'m|'ll|'d)|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+"
@@ -49,67 +47,96 @@ class Shard:
 
 
 def compress(ids: np.ndarray) -> Shard:
-    """Replace frequent pairs by new symbols until a round saves less than ``MIN_SAVED``."""
+    """Replace frequent pairs by new symbols until no pair occurs ``MIN_PAIRS`` times without overlapping itself."""
     symbols = ids.astype(np.uint32)
     first, second, lengths = [], [], np.ones(FIRST_SYMBOL, np.int64)
-    while len(symbols) > 1:
-        pairs = (symbols[:-1].astype(np.uint64) << np.uint64(32)) | symbols[1:]
-        slot = ((pairs * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)
-        counts, names = np.bincount(slot, minlength=1 << COUNTER_BITS), np.zeros(1 << COUNTER_BITS, np.uint64)
+    places = np.arange(len(symbols) - 1)  # of pairs that may still be frequent
+    while len(places):
+        left, right = symbols[places], symbols[places + 1]
+        bits = len(places).bit_length()
+        slot = ((left * _FACTORS[0] ^ right * _FACTORS[1]) * _FACTORS[2] >> np.uint32(32 - bits)).astype(np.int64)
+        often = np.flatnonzero((np.bincount(slot, minlength=1 << bits) >= MIN_PAIRS)[slot])
+        places, left, right, slot = places[often], left[often], right[often], slot[often]
+        # each slot decides about one of its pairs; others wait for the next round
+        pairs, names = left.astype(np.uint64) << np.uint64(32) | right, np.empty(1 << bits, np.uint64)
         names[slot] = pairs
+        decided = names[slot] == pairs
+        usable = decided.copy()
+        usable[_overlapping(places, left == right)] = False
+        counts = np.bincount(slot[usable], minlength=1 << bits)
         often = np.flatnonzero(counts >= MIN_PAIRS)
-        often = often[np.argsort(-counts[often], kind="stable")][:PAIRS_A_ROUND]
-        # a symbol only ever opens or only ever closes the pairs of one round, so none of them overlap
-        side: dict[int, int] = {}
-        taken = [name for name in names[often].tolist()
-                 if name >> 32 != name & 0xFFFFFFFF
-                 and side.setdefault(name >> 32, 0) == 0 and side.setdefault(name & 0xFFFFFFFF, 1) == 1]
-        if not taken:
-            break
-        taken = np.sort(np.array(taken, np.uint64))
-        left, right = (taken >> np.uint64(32)).astype(np.int64), (taken & np.uint64(0xFFFFFFFF)).astype(np.int64)
-        opens, closes = (np.zeros(len(lengths), bool) for _ in range(2))
-        opens[left], closes[right] = True, True
-        at = np.flatnonzero(opens[symbols[:-1]] & closes[symbols[1:]])
-        name = np.minimum(np.searchsorted(taken, pairs[at]), len(taken) - 1)
-        hit = taken[name] == pairs[at]
-        at, name = at[hit], name[hit]
-        before = len(symbols)
-        symbols[at] = (len(lengths) + name).astype(np.uint32)
-        symbols = np.delete(symbols, at + 1)
-        first.append(left)
-        second.append(right)
-        lengths = np.concatenate([lengths, lengths[left] + lengths[right]])
-        if before - len(symbols) < MIN_SAVED * before:
-            break
+        often = often[np.argsort(np.frexp(counts[often])[1], kind="stable")]
+        ranks = np.zeros(1 << bits, np.int32)
+        ranks[often] = np.arange(1, len(often) + 1)
+        rank = ranks[slot]
+        rare = decided & (rank == 0)
+        rank *= usable
+        # Of pairs that share a symbol the more frequent one wins. Counts are compared roughly, or a long text whose
+        # start is repeated more often than its end would take a round for each pair.
+        near, ahead = np.diff(places) == 1, rank[1:] > rank[:-1]
+        wins = rank > 0
+        wins[:-1] &= ~(near & ahead)
+        wins[1:] &= ~near | ahead | (rank[:-1] == 0)
+        wins = np.flatnonzero(wins)
+        taken = np.flatnonzero(np.bincount(rank[wins], minlength=len(often) + 1) >= MIN_PAIRS)
+        symbol = np.zeros(len(often) + 1, np.uint32)
+        symbol[taken] = np.arange(len(lengths), len(lengths) + len(taken))
+        pairs = names[often[taken - 1]]
+        first.append((pairs >> np.uint64(32)).astype(np.int64))
+        second.append((pairs & np.uint64(0xFFFFFFFF)).astype(np.int64))
+        lengths = np.concatenate([lengths, lengths[first[-1]] + lengths[second[-1]]])
+        wins = wins[symbol[rank[wins]] > 0]
+        at = places[wins]
+        symbols[at] = symbol[rank[wins]]
+        # only pairs with a new symbol, and those not found to be rare, can be frequent in the next round
+        again, kept = np.zeros(len(symbols), bool), np.ones(len(symbols), bool)
+        again[places] = ~rare
+        again[at], again[at[at > 0] - 1], kept[at + 1] = True, True, False
+        symbols, again = symbols[kept], again[kept]
+        places = np.flatnonzero(again[:-1])
     join = lambda parts: np.concatenate([np.zeros(0, np.int64), *parts]).astype(np.uint32)
     return Shard(symbols, join(first), join(second), lengths[FIRST_SYMBOL:].astype(np.uint32))
 
 
+def _overlapping(places: np.ndarray, same: np.ndarray) -> np.ndarray:
+    """Every second one of the pairs in a run of one symbol, as indices of ``places``."""
+    twins = np.flatnonzero(same)
+    order = np.arange(len(twins))
+    opens = np.diff(places[twins], prepend=-2) != 1
+    return twins[(order - np.maximum.accumulate(np.where(opens, order, 0))) % 2 == 1]
+
+
+def _levels(shard: Shard) -> Iterator[tuple[int, int]]:
+    """Ranges of new symbols that stand only for token ids and symbols of earlier ranges."""
+    newest = np.maximum(shard.first, shard.second).astype(np.int64) - FIRST_SYMBOL
+    start = 0
+    while start < len(newest):
+        later = newest[start:] >= start
+        stop = start + int(later.argmax()) if later.any() else len(newest)
+        yield start + FIRST_SYMBOL, stop + FIRST_SYMBOL
+        start = stop
+
+
 def decode(shard: Shard, start: int, stop: int) -> np.ndarray:
     """The ids from place ``start`` up to ``stop``, expanding only the symbols that hold them."""
     lengths = np.concatenate([np.ones(FIRST_SYMBOL, np.int64), shard.lengths])
     ends = np.cumsum(lengths[shard.symbols])
     lo, hi = np.searchsorted(ends, start, "right"), np.searchsorted(ends, stop, "left") + 1
     skip = start - (ends[lo - 1] if lo else 0)
-    symbols = shard.symbols[lo:hi]
-    # what each new symbol expands to, end to end after the token ids; a symbol only uses earlier ones
-    flat, begin = _expansions(shard, lengths)
-    sizes = lengths[symbols]
-    places = np.repeat(begin[symbols] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
-    return flat[places][skip:skip + stop - start]
-
-
-def _expansions(shard: Shard, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    # what each new symbol expands to, end to end after the token ids
     begin = np.cumsum(lengths) - lengths
     flat = np.empty(int(lengths.sum()), np.uint32)
     flat[:FIRST_SYMBOL] = np.arange(FIRST_SYMBOL)
-    for at, a, b, size in zip(begin[FIRST_SYMBOL:].tolist(), shard.first.tolist(), shard.second.tolist(),
-                              lengths[FIRST_SYMBOL:].tolist(), strict=True):
-        cut = at + int(lengths[a])
-        flat[at:cut] = flat[begin[a]:begin[a] + lengths[a]]
-        flat[cut:at + size] = flat[begin[b]:begin[b] + lengths[b]]
-    return flat, begin
+
+    def expand(symbols: np.ndarray) -> np.ndarray:
+        sizes = lengths[symbols]
+        return flat[np.repeat(begin[symbols] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())]
+
+    halves = np.stack([shard.first, shard.second], 1)
+    for a, b in _levels(shard):
+        ids = expand(halves[a - FIRST_SYMBOL:b - FIRST_SYMBOL].reshape(-1))
+        flat[begin[a]:begin[a] + len(ids)] = ids
+    return expand(shard.symbols[lo:hi])[skip:skip + stop - start]
 
 
 _stores: dict[int, ChunkStore] = {}
@@ -118,6 +145,7 @@ _stores: dict[int, ChunkStore] = {}
 def chunk_encoder(model: str) -> ChunkStore:
     """What chunks encode to by the tokenizer whose JSON is ``model``; one store for each Python process."""
     if hash(model) not in _stores:
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a Spark task has one core; more threads only wait for it
         tokenizer, split = Tokenizer.from_str(model), plain_splitter(WORD_PATTERN)
         tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         encode = lambda texts: [struct.pack(f"<{len(x)}I", *x.ids)
