@@ -115,3 +115,11 @@ def test_ndjson_round_trip_and_file_cap(spark, scratch):
 def test_write_ledger_job(spark):
     root = data_root("odd")
     assert_same_rows(P.write_ledger_ndjson(spark, root), root, "SELECT * FROM inventory_trx")
+
+
+def test_filter_on_decoded_scans_reads_the_fields_once(spark):
+    """A filter on the result tests columns; it doesn't take the fields out of the message again."""
+    raw = spark.range(3).selectExpr("id AS msg_offset", "CAST(id AS STRING) AS value")
+    plan = messages.decode_scans(raw).where("reject_reason IS NULL")._jdf.queryExecution().optimizedPlan().toString()
+    filters = [line for line in plan.splitlines() if "Filter" in line]
+    assert filters and not any("variant_get" in line for line in filters)
