@@ -3,6 +3,7 @@
 import base64
 import os
 import random
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -60,6 +61,31 @@ def test_ids_match_library(own, library):
     assert not wrong, wrong[:5]
 
 
+def test_plain_words_are_encoded_together(monkeypatch):
+    """One call for each word would take several times as long as the words themselves."""
+    sizes = []
+
+    class Counted:
+        def __init__(self, model):
+            self.__dict__["inner"] = Tokenizer.from_str(model)
+
+        def __getattr__(self, name):
+            return getattr(self.inner, name)
+
+        def __setattr__(self, name, value):
+            setattr(self.inner, name, value)
+
+        def encode_batch_fast(self, texts, **options):
+            sizes.append(len(texts))
+            return self.inner.encode_batch_fast(texts, **options)
+
+    monkeypatch.setattr(token_files, "_stores", {})
+    monkeypatch.setattr(token_files, "Tokenizer", SimpleNamespace(from_str=Counted))
+    texts = [" ".join(f"w{chr(97 + k % 26)}{chr(97 + k // 26)}, don't" for k in range(600)), "東京 café"]
+    assert file_ids(texts) == tokenizer_ids(texts)
+    assert sum(sizes) < 10
+
+
 def test_store_forgets_and_learns_again(monkeypatch):
     monkeypatch.setattr(pieces, "STORE_BYTES", 20_000)
     store = pieces.ChunkStore(lambda chunks: pa.table({"length": pa.array([len(x) for x in chunks], pa.int64())}))

@@ -19,9 +19,9 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers
 
-from tillwright.llm.pieces import ChunkStore, joined, plain_splitter
+from tillwright.llm.pieces import PLAIN, ChunkStore, joined
 from tillwright.llm.texts import small_batches
 from tillwright.session import new_work_dir
 
@@ -31,8 +31,7 @@ FIRST_SYMBOL = 1 << 16     # new symbols count from here; token ids must be smal
 MIN_PAIRS = 8              # times that a pair must occur to get a symbol
 _FACTORS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D], np.uint32)  # scatter pairs over the slots that count them
 
-# What the tokenizer encodes on its own in plain text; it drops the white space between.
-WORD_PATTERN = r"(?i:'s|'t|'re|'ve|'m|'ll|'d)|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+"
+SEPARATOR = " ♥ "        # one id, and no plain chunk has it; the tokenizer drops the white space
 
 FILE_SCHEMA = ("part int, shard int, before long, doc_ids array<{id}>, sizes array<long>, low binary, high binary, "
                "first binary, second binary, lengths binary")
@@ -146,19 +145,26 @@ def chunk_encoder(model: str) -> ChunkStore:
     """What chunks encode to by the tokenizer whose JSON is ``model``; one store for each Python process."""
     if hash(model) not in _stores:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a Spark task has one core; more threads only wait for it
-        tokenizer, split = Tokenizer.from_str(model), plain_splitter(WORD_PATTERN)
-        tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-        encode = lambda texts: [struct.pack(f"<{len(x)}I", *x.ids)
-                                for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        tokenizer, normalized = Tokenizer.from_str(model), Tokenizer.from_str(model)
+        tokenizer.encode_special_tokens = normalized.encode_special_tokens = True  # their strings in a text are ordinary text
+        # Texts are normalized before, as the tokenizer would otherwise follow the place of every character.
+        normalize, normalized.normalizer = tokenizer.normalizer.normalize_str, normalizers.Sequence([])
+        (mark,) = tokenizer.encode(SEPARATOR, add_special_tokens=False).ids
+
+        def encode_plain(chunks: list[str]) -> pa.Array:
+            text = normalize(SEPARATOR.join([*chunks, ""]))
+            ids = np.array(normalized.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+            ends = np.flatnonzero(ids == mark) - np.arange(len(chunks))
+            return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(chunks), [
+                None, pa.py_buffer(np.append(0, 4 * ends)), pa.py_buffer(ids[ids != mark])])
 
         def encode_chunks(chunks: list[str]) -> pa.Table:
-            """Plain chunks are put together from pieces encoded once; others go to the tokenizer whole."""
-            split_up = [split(chunk) for chunk in chunks]
-            names = list(set().union(*(own for own in split_up if own)))
-            pieces = dict(zip(names, encode(names), strict=True))
-            others = iter(encode([chunk for chunk, own in zip(chunks, split_up, strict=True) if own is None]))
-            ids = [next(others) if own is None else b"".join([pieces[piece] for piece in own]) for own in split_up]
-            return pa.table({"ids": pa.array(ids, pa.large_binary())})
+            """Plain chunks are encoded end to end, which is much faster; others go to the tokenizer one by one."""
+            plain = np.array([PLAIN.fullmatch(chunk) is not None for chunk in chunks], bool)
+            others = tokenizer.encode_batch_fast([chunks[k] for k in np.flatnonzero(~plain)], add_special_tokens=False)
+            ids = pa.concat_arrays([encode_plain([chunks[k] for k in np.flatnonzero(plain)]),
+                                    pa.array([struct.pack(f"<{len(x)}I", *x.ids) for x in others], pa.large_binary())])
+            return pa.table({"ids": ids.take(pa.array(np.argsort(np.argsort(~plain, kind="stable"))))})
 
         _stores[hash(model)] = ChunkStore(encode_chunks)
     return _stores[hash(model)]
