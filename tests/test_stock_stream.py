@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.oracle import spark_rows
 from tillwright import schemas
 from tillwright.operators import inventory as inv
-from tillwright.streaming import jobs
+from tillwright.streaming import changelog, jobs
 
 NOON = datetime(2026, 11, 1, 12)
 PROVIDER = "spark.sql.streaming.stateStore.providerClass"
@@ -28,6 +28,31 @@ def test_replayed_batch_repeats_its_entries(spark, scratch):
         assert sorted(spark_rows(entries)) == [(1, "Sale", 4, 0), (2, "Order", 1, 2), (2, "Sale", 1, 0)]
 
 
+def test_scans_are_prepared_once(spark, scratch):
+    """Counting the scans of each key doesn't read and decode a micro-batch again."""
+    prepared = spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def store(number):
+        prepared.add(1)
+        return number
+
+    scans = spark.createDataFrame(
+        [(k, 10, "a", 1, 2, "none", NOON) for k in range(5)],
+        "store_id long, item_id long, scan_id string, unit_qty int, repl_qty int, restock string, arrival_ts timestamp")
+    sink = jobs._stock_sink(spark.createDataFrame([], schemas.INVENTORY_COUNTS), f"{scratch}/ledger", f"{scratch}/counts", 100, None)
+    sink(scans.withColumn("store_id", store("store_id")), 0)
+    assert spark.read.json(f"{scratch}/ledger/entries").count() == 10
+    assert prepared.value == 5
+
+
+def test_empty_log_needs_no_join(spark, scratch):
+    keys = spark.createDataFrame([(1, 10)], "store_id long, item_id long")
+    joined = keys.join(changelog.read_latest(spark, f"{scratch}/counts", jobs.COUNT_LOG, inv.KEY), inv.KEY, "left")
+    assert spark_rows(joined) == [(1, 10, None, None, None)]
+    assert "Join" not in joined._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_topic_in_a_plain_session(spark, scratch):
     """The job needs no special state store."""
     text = json.dumps({"scan_id": "s", "store_id": 1, "scan_datetime": "2026-11-01 12:00:00", "item_upc": "u", "unit_qty": 1,

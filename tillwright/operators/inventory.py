@@ -235,7 +235,12 @@ def with_opening(scan_rows: DataFrame, counts: DataFrame) -> DataFrame:
     Rows then carry ``repl_qty``, ``restock``, ``open_stock`` and
     ``open_on_order``, the columns the fold reads besides the scan itself.
     """
-    latest = latest_counts(counts).select(
+    return with_latest_count(scan_rows, latest_counts(counts))
+
+
+def with_latest_count(scan_rows: DataFrame, latest: DataFrame) -> DataFrame:
+    """The same from counts of which each key has one, as :func:`latest_counts` gives them."""
+    latest = latest.select(
         *KEY, F.col("qty_in_stock").alias("open_stock"),
         F.coalesce(F.col("qty_on_order"), F.lit(0)).alias("open_on_order"))
     return scan_rows.join(latest, KEY, "left")
@@ -254,7 +259,7 @@ def has_hot_key(heaviest: int | None, total: int | None, partitions: int) -> boo
     return bool(total) and heaviest > max(HOT_KEY_MIN_ROWS, total / partitions)
 
 
-def replay(rows: DataFrame, period=None, partitions: int | None = None) -> DataFrame:
+def replay(rows: DataFrame, period=None, partitions: int | None = None, scans: DataFrame | None = None) -> DataFrame:
     """Run the rules over prepared rows (see :func:`fold_segments`) for every key.
 
     ``period`` optionally names a column (e.g. the local sales date) that is
@@ -262,11 +267,12 @@ def replay(rows: DataFrame, period=None, partitions: int | None = None) -> DataF
     key holds more than one task's share of the rows, keys are hash-partitioned
     and folded whole in one pass; otherwise the replay is cut into ordered
     segments that stay parallel inside hot keys (see ``operators.segmented``).
-    Both give the same rows.
+    Both give the same rows.  ``scans`` may give the rows as they were before
+    their openings were joined, which are faster to count.
     """
     from tillwright.operators.segmented import replay_segmented
     n = partitions or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sizes = rows.groupBy(*KEY).agg(F.count(F.lit(1)).alias("n"))
+    sizes = (rows if scans is None else scans).groupBy(*KEY).agg(F.count(F.lit(1)).alias("n"))
     heaviest, total = sizes.agg(F.max("n"), F.sum("n")).first()
     return (replay_segmented if has_hot_key(heaviest, total, n) else replay_by_key)(rows, period, partitions)
 
